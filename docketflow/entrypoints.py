@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from docketflow import schemas
 from docketflow.operators import events as ev
+from docketflow.operators import extract as ex
 from docketflow.operators import judgments as jd
 from docketflow.operators import parties as pt
 from docketflow.operators import snapshots as sn
 from docketflow.plans import flat_file as ff
 from docketflow.plans import reports as rp
+from docketflow.sources import pages as pg
 from docketflow.sources import tables as tb
 
 
@@ -306,3 +308,72 @@ def weekly_outcome_changes(spark: SparkSession, root: str) -> DataFrame:
     return o.join(n, "case_code").where(changed).select(
         "case_code", "old_status", "new_status", "old_judgment", "new_judgment"
     )
+
+
+# Court pages
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return pg.read_pages(spark, tb.table_path(root, "court_pages"))
+
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return ex.distinct_pages(pg.parse_pages(_pages(spark, root)))
+
+
+def extract_case_overviews(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_case_overviews(_parsed(spark, root))
+
+
+def dedupe_case_overviews(spark: SparkSession, root: str) -> DataFrame:
+    return ex.dedupe_case_overviews(ex.extract_case_overviews(_parsed(spark, root)))
+
+
+def detect_party_layout(spark: SparkSession, root: str) -> DataFrame:
+    return ex.detect_party_layout(_parsed(spark, root))
+
+
+def extract_case_parties(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_case_parties(_parsed(spark, root))
+
+
+def extract_lawyers(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_lawyers(_parsed(spark, root))
+
+
+def extract_judgments(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_judgments(_parsed(spark, root))
+
+
+def extract_case_events(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_case_events(_parsed(spark, root))
+
+
+def event_signed_issued_dates(spark: SparkSession, root: str) -> DataFrame:
+    return ex.event_signed_issued_dates(_parsed(spark, root))
+
+
+def event_officer_time(spark: SparkSession, root: str) -> DataFrame:
+    return ex.event_officer_time(_parsed(spark, root))
+
+
+def first_document_links(spark: SparkSession, root: str) -> DataFrame:
+    return ex.first_document_links(_parsed(spark, root))
+
+
+def complaint_file_links(spark: SparkSession, root: str) -> DataFrame:
+    return ex.complaint_file_links(_parsed(spark, root))
+
+
+def explode_files(spark: SparkSession, root: str) -> DataFrame:
+    files = tb.read_table(spark, root, "files")
+    return ex.explode_files(ex.complaint_file_links(_parsed(spark, root)), files)
+
+
+def page_parse_errors(spark: SparkSession, root: str) -> DataFrame:
+    return ex.page_parse_errors(_pages(spark, root))
+
+
+def cases_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    pages = _pages(spark, root).dropDuplicates(["page_ord"])
+    return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root)), pages)

@@ -59,3 +59,30 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    Steps that run Python on executors (the page parse pass) need the package
+    there. When it is not installed on the cluster, a zip of it is added with
+    `addPyFile`, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    pkg = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="docketflow-pyfiles-")) / "docketflow.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, f.relative_to(pkg.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(app)
