@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow import schemas
+from docketflow.operators import documents as dc
 from docketflow.operators import events as ev
 from docketflow.operators import extract as ex
 from docketflow.operators import judgments as jd
 from docketflow.operators import parties as pt
 from docketflow.operators import snapshots as sn
 from docketflow.plans import flat_file as ff
+from docketflow.plans import jobs as jb
 from docketflow.plans import reports as rp
 from docketflow.sources import pages as pg
+from docketflow.session import output_dir
 from docketflow.sources import tables as tb
 
 
@@ -377,3 +380,74 @@ def page_parse_errors(spark: SparkSession, root: str) -> DataFrame:
 def cases_to_refetch(spark: SparkSession, root: str) -> DataFrame:
     pages = _pages(spark, root).dropDuplicates(["page_ord"])
     return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root)), pages)
+
+
+# Stored documents
+
+
+def case_documents(spark: SparkSession, root: str) -> DataFrame:
+    docs = dc.documents_by_case(tb.read_table(spark, root, "files"), tb.read_dimension(spark, root, "blobs"))
+    target = f"{output_dir(spark, 'case_documents')}/{tb.latest_snapshot(spark, root)}"
+    dc.write_documents_by_case(docs, target)
+    return docs
+
+
+def document_types(spark: SparkSession, root: str) -> DataFrame:
+    return dc.tag_types(tb.read_dimension(spark, root, "blobs"), tb.read_dimension(spark, root, "file_signatures"))
+
+
+def document_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    blobs = tb.read_dimension(spark, root, "blobs")
+    return dc.type_counts(dc.tag_types(blobs, tb.read_dimension(spark, root, "file_signatures")), blobs)
+
+
+def documents_without_content(spark: SparkSession, root: str) -> DataFrame:
+    return dc.documents_without_content(tb.read_table(spark, root, "files"), tb.read_dimension(spark, root, "blobs"))
+
+
+# Whole jobs that write their outputs
+
+
+def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    snapshot = tb.latest_snapshot(spark, root)
+    tables = tb.read_case_tables(spark, root, snapshot)
+    return jb.write_snapshot(spark, tables, output_dir(spark, "snapshot_store"), snapshot)
+
+
+def csv_export_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    snapshot = tb.latest_snapshot(spark, root)
+    parties = tb.read_table(spark, root, "case_parties", snapshot).drop("snapshot_date")
+    folder = f"{output_dir(spark, 'csv_exports')}/{snapshot.isoformat()}/case_parties"
+    ddl = f"{schemas.CASE_PARTIES}, filing_year INT"
+    return jb.csv_round_trip(spark, parties, folder, ddl)
+
+
+def typed_export(spark: SparkSession, root: str) -> DataFrame:
+    snapshot = tb.latest_snapshot(spark, root)
+    tables = tb.read_case_tables(spark, root, snapshot)
+    flat = ff.flat_file(tables)
+    out = {"flat_file": flat, **tables}
+    return jb.typed_export(spark, out, f"{output_dir(spark, 'typed_exports')}/{snapshot.isoformat()}")
+
+
+def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    report = jb.snapshot_quality_report(spark, root)
+    folder = output_dir(spark, "quality")
+    report.write.mode("overwrite").partitionBy("snapshot_date").parquet(folder)
+    return spark.read.schema(report.schema).parquet(folder).select(*report.columns)
+
+
+def weekly_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
+    return jb.weekly_snapshot_merge(spark, root, output_dir(spark, "weekly_merge"))
+
+
+def weekly_flat_file_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return jb.weekly_flat_file_refresh(spark, root, output_dir(spark, "weekly_refresh"))
+
+
+def legacy_flat_file_export(spark: SparkSession, root: str) -> DataFrame:
+    return jb.legacy_flat_file_export(spark, root, output_dir(spark, "legacy_export"))
+
+
+def ingest_court_pages(spark: SparkSession, root: str) -> DataFrame:
+    return jb.ingest_court_pages(spark, _pages(spark, root), output_dir(spark, "crawl"))
