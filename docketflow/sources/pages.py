@@ -286,7 +286,7 @@ def _judgments(root: _El, table_no: int) -> list[dict]:
             out.append(
                 {
                     "heading": _first(nodes),
-                    "th": _texts(_desc(tr, "th")),
+                    "th": _texts(_kids(tr, "th")),
                     "party": _texts(_path(inner, "nobr")),
                     "dec1": _first(_texts(inner)),
                     "dec2": _first(_texts(_path(div_tables, "tr", "td"))),
