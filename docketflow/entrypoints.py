@@ -320,57 +320,61 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return pg.read_pages(spark, tb.table_path(root, "court_pages"))
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return ex.distinct_pages(pg.parse_pages(_pages(spark, root)))
+def _parsed(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
+    """Parsed pages, only of the given kinds (the filter reaches the Parquet scan)."""
+    pages = _pages(spark, root)
+    if kinds:
+        pages = pages.where(F.col("kind").isin(list(kinds)))
+    return ex.distinct_pages(pg.parse_pages(pages))
 
 
 def extract_case_overviews(spark: SparkSession, root: str) -> DataFrame:
-    return ex.extract_case_overviews(_parsed(spark, root))
+    return ex.extract_case_overviews(_parsed(spark, root, "listing"))
 
 
 def dedupe_case_overviews(spark: SparkSession, root: str) -> DataFrame:
-    return ex.dedupe_case_overviews(ex.extract_case_overviews(_parsed(spark, root)))
+    return ex.dedupe_case_overviews(ex.extract_case_overviews(_parsed(spark, root, "listing")))
 
 
 def detect_party_layout(spark: SparkSession, root: str) -> DataFrame:
-    return ex.detect_party_layout(_parsed(spark, root))
+    return ex.detect_party_layout(_parsed(spark, root, "detail"))
 
 
 def extract_case_parties(spark: SparkSession, root: str) -> DataFrame:
-    return ex.extract_case_parties(_parsed(spark, root))
+    return ex.extract_case_parties(_parsed(spark, root, "detail"))
 
 
 def extract_lawyers(spark: SparkSession, root: str) -> DataFrame:
-    return ex.extract_lawyers(_parsed(spark, root))
+    return ex.extract_lawyers(_parsed(spark, root, "detail"))
 
 
 def extract_judgments(spark: SparkSession, root: str) -> DataFrame:
-    return ex.extract_judgments(_parsed(spark, root))
+    return ex.extract_judgments(_parsed(spark, root, "detail"))
 
 
 def extract_case_events(spark: SparkSession, root: str) -> DataFrame:
-    return ex.extract_case_events(_parsed(spark, root))
+    return ex.extract_case_events(_parsed(spark, root, "detail"))
 
 
 def event_signed_issued_dates(spark: SparkSession, root: str) -> DataFrame:
-    return ex.event_signed_issued_dates(_parsed(spark, root))
+    return ex.event_signed_issued_dates(_parsed(spark, root, "detail"))
 
 
 def event_officer_time(spark: SparkSession, root: str) -> DataFrame:
-    return ex.event_officer_time(_parsed(spark, root))
+    return ex.event_officer_time(_parsed(spark, root, "detail"))
 
 
 def first_document_links(spark: SparkSession, root: str) -> DataFrame:
-    return ex.first_document_links(_parsed(spark, root))
+    return ex.first_document_links(_parsed(spark, root, "detail"))
 
 
 def complaint_file_links(spark: SparkSession, root: str) -> DataFrame:
-    return ex.complaint_file_links(_parsed(spark, root))
+    return ex.complaint_file_links(_parsed(spark, root, "documents"))
 
 
 def explode_files(spark: SparkSession, root: str) -> DataFrame:
     files = tb.read_table(spark, root, "files")
-    return ex.explode_files(ex.complaint_file_links(_parsed(spark, root)), files)
+    return ex.explode_files(ex.complaint_file_links(_parsed(spark, root, "documents")), files)
 
 
 def page_parse_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -379,7 +383,7 @@ def page_parse_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def cases_to_refetch(spark: SparkSession, root: str) -> DataFrame:
     pages = _pages(spark, root).dropDuplicates(["page_ord"])
-    return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root)), pages)
+    return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root, "listing")), pages)
 
 
 # Stored documents

@@ -267,8 +267,9 @@ def page_parse_errors(pages: DataFrame) -> DataFrame:
     truncated = ~F.coalesce(F.lower(html).contains("</html>"), F.lit(False))
     no_table = F.col("kind").isin("listing", "detail") & ~F.coalesce(F.lower(html).contains("<table"), F.lit(False))
     reason = F.when(empty, "empty").when(truncated, "truncated").when(no_table, "no_table")
-    d = pages.dropDuplicates(["page_ord"]).select("page_ord", "kind", "case_code", reason.alias("reason"))
-    return d.where(F.col("reason").isNotNull())
+    # The reason is computed where the page is read; only the small result is de-duplicated.
+    d = pages.select("page_ord", "kind", "case_code", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return d.dropDuplicates(["page_ord"])
 
 
 def cases_to_refetch(overviews: DataFrame, pages: DataFrame) -> DataFrame:

@@ -82,10 +82,20 @@ class _El:
         self.seq = seq  # creation order, which is document order
 
 
+class _Root(_El):
+    """Document root, with every element listed by tag in document order."""
+
+    __slots__ = ("tag_index",)
+
+    def __init__(self):
+        super().__init__("#root", {}, None)
+        self.tag_index: dict[str, list[_El]] = {}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _El("#root", {}, None)
+        self.root = _Root()
         self.stack = [self.root]
         self._counts: list[dict] = [{}]
         self._seq = 0
@@ -97,6 +107,7 @@ class _TreeBuilder(HTMLParser):
         counts = self._counts[-1]
         counts[tag] = el.index = counts.get(tag, 0) + 1
         parent.children.append(el)
+        self.root.tag_index.setdefault(tag, []).append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
             self._counts.append({})
@@ -141,6 +152,8 @@ def _path(els: list[_El], *steps) -> list[_El]:
 
 
 def _desc(el: _El, tag: str, n: int | None = None) -> list[_El]:
+    if isinstance(el, _Root):
+        return [e for e in el.tag_index.get(tag, ()) if n is None or e.index == n]
     out = []
     for c in el.children:
         if isinstance(c, _El):
@@ -385,5 +398,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     spark_schema = StructType.fromDDL(PARSED_DDL)
     arrow_schema = to_arrow_schema(spark_schema)
-    slim = pages.select("page_ord", "kind", "url", "location", "case_code", "html")
+    slim = spread(pages.select("page_ord", "kind", "url", "location", "case_code", "html"))
     return slim.mapInArrow(functools.partial(_parse_batches, schema=arrow_schema), spark_schema)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the parse pass at least one partition per core.
+
+    A crawl stored in few large files scans as few partitions, and parsing is
+    the costly step, so such input is redistributed round-robin first. Input
+    that already has enough partitions (any large store) is left as it is, so
+    no shuffle of page text is added at scale.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
