@@ -80,7 +80,7 @@ def latest_judgments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_judgment(spark: SparkSession, root: str) -> DataFrame:
-    return jd.final_judgment(latest_judgments(spark, root))
+    return jd.final_judgment_summary(_latest(spark, root, "judgments")["judgments"])
 
 
 def lien_flag(spark: SparkSession, root: str) -> DataFrame:

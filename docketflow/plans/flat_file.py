@@ -140,13 +140,9 @@ def flat_file(
     stipulation and FTA evidence) before joining.
     """
     base = base_flat_file(tables)
-    judgments = tables["judgments"]
-    final = jd.final_judgments(judgments, _order(tables, "judgments")).select(
-        "case_code", F.col("judgment").alias("final_text")
-    )
-    jev = jd.judgment_evidence(judgments)
+    jsum = jd.judgment_summary(tables["judgments"], _order(tables, "judgments"))
     eev = ev.event_evidence(tables["case_events"], cutoff)
-    flat = base.join(final, "case_code", "left").join(jev, "case_code", "left").join(eev, "case_code", "left")
+    flat = base.join(jsum, "case_code", "left").join(eev, "case_code", "left")
     flat = outcome_columns(flat)
     head = split_head_name("defendant_names")
     return flat.select(
@@ -174,12 +170,8 @@ def case_outcome_status(tables: Mapping[str, DataFrame]) -> DataFrame:
         tables["case_parties"].where(F.col("party_side").isin(list(rules.PARTY_SIDES))).select("case_code").distinct()
     )
     rows = cases.join(party_cases, "case_code", "full")
-    judgments = tables["judgments"]
-    final = jd.final_judgments(judgments, _order(tables, "judgments")).select(
-        "case_code", F.col("judgment").alias("final_text")
-    )
-    lien = jd.lien_flag(judgments)
-    flat = outcome_columns(rows.join(final, "case_code", "left").join(lien, "case_code", "left"))
+    jsum = jd.judgment_summary(tables["judgments"], _order(tables, "judgments"))
+    flat = outcome_columns(rows.join(jsum, "case_code", "left"))
     return flat.select(
         "case_code", "status", "judgment", "Judgment_General", "Judgment_Dismissal", "Judgment_Creates_Lien",
         "OPEN", "PENDING", "CLOSED",
@@ -229,7 +221,7 @@ def overview_with_defendants(tables: Mapping[str, DataFrame]) -> DataFrame:
 def days_to_judgment(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per case with a parseable filing date and a final judgment: days to that judgment."""
     cases = tables["case_overviews"].select("case_code", "location", parse_date("date").alias("filed"))
-    final = jd.final_judgments(tables["judgments"], _order(tables, "judgments"))
+    final = jd.final_judgment_summary(tables["judgments"], _order(tables, "judgments"))
     return (
         cases.where(F.col("filed").isNotNull())
         .join(final, "case_code")
