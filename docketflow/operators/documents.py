@@ -33,8 +33,13 @@ def documents_by_case(files: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def write_documents_by_case(docs: DataFrame, target: str) -> None:
-    """Write documents clustered by case: one folder per case_code, replacing earlier output."""
-    docs.repartition("case_code").write.mode("overwrite").partitionBy("case_code").parquet(target)
+    """Write documents grouped by case, replacing earlier output.
+
+    Rows are hash-distributed by case_code and sorted by case and name, so each
+    case's documents sit together in one file under their `target` name. A
+    folder per case would mean millions of tiny folders on a large store.
+    """
+    docs.repartition("case_code").sortWithinPartitions("case_code", "doc_name").write.mode("overwrite").parquet(target)
 
 
 def tag_types(blobs: DataFrame, signatures: DataFrame) -> DataFrame:

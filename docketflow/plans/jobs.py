@@ -69,8 +69,10 @@ def snapshot_quality_report(spark: SparkSession, root: str, tables: Sequence[str
     """Per table and snapshot: rows, orphan child rows, unparseable dates, repeated content.
 
     Orphans have no overview of the same snapshot. Repeats are rows minus
-    distinct rows ignoring `id`. Each table is scanned once for counts and once
-    for its distinct rows; overview keys are joined per snapshot.
+    distinct rows ignoring `id`. Each table is read once: rows are first
+    reduced to distinct content with a count, and since the case, snapshot and
+    date are part of the content, the orphan and date checks run on the
+    reduced rows.
     """
     overview_keys = (
         tb.read_raw(spark, root, "case_overviews").select("snapshot_date", "case_code").distinct().withColumn("_ov", F.lit(1))
@@ -78,29 +80,27 @@ def snapshot_quality_report(spark: SparkSession, root: str, tables: Sequence[str
     parts = []
     for t in tables:
         df = tb.read_raw(spark, root, t)
-        dated = t in ("case_overviews", "judgments", "case_events")
-        bad = parse_date("date").isNull() if dated else F.lit(False)
+        content = [c for c in df.columns if c != "id"]
+        distinct = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_c"))
+        bad = parse_date("date").isNull() if "date" in content and t != "files" else F.lit(False)
         if t == "case_overviews":
-            flagged = df.withColumn("_orphan", F.lit(False))
+            orphan = F.lit(False)
         else:
-            flagged = df.join(overview_keys, ["snapshot_date", "case_code"], "left").withColumn(
-                "_orphan", F.col("_ov").isNull()
-            )
-        counts = flagged.groupBy("snapshot_date").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count(F.when(F.col("_orphan"), 1)).alias("n_orphans"),
-            F.count(F.when(bad, 1)).alias("n_bad_dates"),
-        )
-        content = [c for c in df.columns if c != "id"]
-        distinct = df.groupBy(*content).agg(F.lit(1)).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("_d"))
+            distinct = distinct.join(overview_keys, ["snapshot_date", "case_code"], "left")
+            orphan = F.col("_ov").isNull()
         parts.append(
-            counts.join(distinct, "snapshot_date").select(
+            distinct.groupBy("snapshot_date").agg(
+                F.sum("_c").alias("n_rows"),
+                F.sum(F.when(orphan, F.col("_c")).otherwise(0)).alias("n_orphans"),
+                F.sum(F.when(bad, F.col("_c")).otherwise(0)).alias("n_bad_dates"),
+                F.count(F.lit(1)).alias("_d"),
+            ).select(
                 F.lit(t).alias("table_name"),
                 "snapshot_date",
-                "n_rows",
-                "n_orphans",
-                "n_bad_dates",
-                (F.col("n_rows") - F.col("_d")).alias("n_repeated"),
+                F.col("n_rows").cast("bigint").alias("n_rows"),
+                F.col("n_orphans").cast("bigint").alias("n_orphans"),
+                F.col("n_bad_dates").cast("bigint").alias("n_bad_dates"),
+                (F.col("n_rows") - F.col("_d")).cast("bigint").alias("n_repeated"),
             )
         )
     return _union_all(parts)
