@@ -33,6 +33,20 @@ def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def stage(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table once and read it back, so several outputs share one computation.
+
+    The read-back frames have no lineage to the inputs, so a lost executor
+    recomputes from the staged files, not from the whole job.
+    """
+    out = {}
+    for name, df in tables.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.schema(df.schema).parquet(path)
+    return out
+
+
 # Snapshot store
 
 
@@ -137,6 +151,7 @@ def weekly_snapshot_merge(
 ) -> DataFrame:
     """Merge five tables, store them under the current date, export CSV for next week, report counts."""
     merged, cur = merge_snapshots(spark, root, current, previous)
+    merged = stage(spark, merged, f"{out.rstrip('/')}/staged/{cur.isoformat()}")
     store = f"{out.rstrip('/')}/store"
     sinks.write_snapshot(merged, store, cur)
     for t, df in merged.items():
@@ -172,6 +187,7 @@ def weekly_flat_file_refresh(
     """
     merged, cur = merge_snapshots(spark, root, current, previous)
     run = f"{out.rstrip('/')}/{cur.isoformat()}"
+    merged = stage(spark, merged, f"{run}/merged")
     flat = ff.flat_file(merged)
     sinks.export_parquet(flat, f"{run}/typed/flat_file")
     flat = spark.read.parquet(f"{run}/typed/flat_file")
