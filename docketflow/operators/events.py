@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketflow import rules
 from docketflow.functions.dates import flag0, month_start, parse_date
 from docketflow.functions.text import is_in, matches, trim_unicode
+from docketflow.operators.positions import number_within
 
 
 def fta_cases(events: DataFrame) -> DataFrame:
@@ -134,27 +135,9 @@ def row_ordinals(events: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     """Number each case's rows 1.. in (filing_year, id) order, ignoring dates.
 
     A plain row_number window sends a whole case to one task, and one
-    consolidated case can hold a large share of all events. Instead rows are cut
-    into id buckets of at most `bucket_size` ids: bucket sizes are counted (a
-    partial aggregate), each bucket's offset is a running sum over the small
-    bucket table, and row_number runs only inside a bucket.
+    consolidated case can hold a large share of all events; rows are numbered
+    within id ranges of `bucket_size` instead (see `number_within`).
     """
-    keyed = events.select("case_code", "filing_year", "id").withColumn(
-        "_bucket", F.floor(F.col("id") / F.lit(bucket_size))
-    )
-    bucket_key = ["case_code", "filing_year", "_bucket"]
-    sizes = keyed.groupBy(*bucket_key).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("case_code").orderBy("filing_year", "_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(*bucket_key, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*bucket_key).orderBy("id")
-    return (
-        keyed.join(offsets, bucket_key)
-        .select(
-            "case_code",
-            "filing_year",
-            "id",
-            (F.col("_offset") + F.row_number().over(inside)).cast("bigint").alias("ordinal"),
-        )
-    )
+    rows = events.select("case_code", "filing_year", "id")
+    bucket = F.struct(F.col("filing_year"), F.floor(F.col("id") / F.lit(bucket_size)))
+    return number_within(rows, "case_code", bucket, ["id"]).select("case_code", "filing_year", "id", "ordinal")

@@ -69,11 +69,6 @@ def final_judgment(latest: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataF
     )
 
 
-def final_judgments(judgments: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
-    """Final-judgment summary straight from stored judgment rows."""
-    return final_judgment(latest_judgments(effective_judgments(judgments)), order)
-
-
 def judgment_label(final_text) -> F.Column:
     """'No Judgment' without a final judgment, 'MULTIPLE' for several types, else the type."""
     c = F.col(final_text) if isinstance(final_text, str) else final_text

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow import schemas
 from docketflow.functions.dates import parse_date
 from docketflow.operators import extract as ex
+from docketflow.operators.positions import number_within
 from docketflow.operators import snapshots as sn
 from docketflow.plans import flat_file as ff
 from docketflow.plans import reports as rp
@@ -244,11 +245,13 @@ def _filing_year(code: F.Column) -> F.Column:
 
 
 def _numbered(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Give rows an `id` in page order within each case (page, then position on the page)."""
-    w = Window.partitionBy("case_code").orderBy("page_ord", "ordinal")
-    return rows.withColumn("id", F.row_number().over(w).cast("bigint")).withColumn(
-        "filing_year", _filing_year(F.col("case_code"))
-    ).select("id", *cols, "filing_year")
+    """Give rows an `id` in page order within each case (page, then position on the page).
+
+    Pages are the buckets of `number_within`, so a case spread over many pages
+    is numbered across many tasks.
+    """
+    numbered = number_within(rows, "case_code", F.col("page_ord"), ["ordinal"], name="id")
+    return numbered.withColumn("filing_year", _filing_year(F.col("case_code"))).select("id", *cols, "filing_year")
 
 
 def pages_to_tables(parsed: DataFrame, files: DataFrame | None = None) -> dict[str, DataFrame]:
