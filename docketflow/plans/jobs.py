@@ -301,10 +301,11 @@ def ingest_court_pages(
     parsed_path = f"{run}/parsed/snapshot_date={snapshot.isoformat()}"
     ex.distinct_pages(pg.parse_pages(pages)).write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    errors = pages.dropDuplicates(["page_ord"]).select("page_ord", "kind", "case_code").join(
-        ex.page_parse_errors(pages).select("page_ord", "reason"), "page_ord", "left"
-    ).join(parsed.select("page_ord", "error"), "page_ord", "left").where(
-        F.col("reason").isNotNull() | F.col("error").isNotNull()
+    checks = ex.page_parse_errors(pg.spread(pages.select("page_ord", "kind", "case_code", "html")))
+    errors = (
+        parsed.select("page_ord", "kind", "case_code", "error")
+        .join(checks.select("page_ord", "reason"), "page_ord", "left")
+        .where(F.col("reason").isNotNull() | F.col("error").isNotNull())
     )
     errors.write.mode("overwrite").parquet(f"{run}/quarantine/snapshot_date={snapshot.isoformat()}")
     tables = pages_to_tables(parsed)
