@@ -98,7 +98,7 @@ def dedupe_case_overviews(overviews: DataFrame) -> DataFrame:
 def detect_party_layout(parsed: DataFrame) -> DataFrame:
     """Which table holds the parties: the fifth after a related-cases table, else the fourth."""
     d = of_kind(parsed, "detail")
-    has_related = F.coalesce(F.col("related_title") == rules.RELATED_CASES_CAPTION, F.lit(False))
+    has_related = F.coalesce(F.array_contains("related_titles", rules.RELATED_CASES_CAPTION), F.lit(False))
     party_table = F.when(has_related, F.lit(5)).otherwise(F.lit(4))
     return d.select(
         "page_ord",

@@ -33,7 +33,7 @@ PARSED_DDL = (
     "page_ord BIGINT, kind STRING, url STRING, location STRING, case_code STRING, error STRING, "
     f"listing ARRAY<STRUCT<row_pos: INT, hrefs: {_STR_ARRAY}, link_texts: {_STR_ARRAY}, c2: {_STR_ARRAY}, "
     f"c3d1: {_STR_ARRAY}, c4d1: {_STR_ARRAY}, c4d2: {_STR_ARRAY}>>, "
-    "related_title STRING, "
+    f"related_titles {_STR_ARRAY}, "
     f"parties ARRAY<STRUCT<page_pos: BIGINT, side: STRING, name: STRING, addr: {_STR_ARRAY}, removed: {_STR_ARRAY}, "
     f"etal: {_STR_ARRAY}, law_b: {_STR_ARRAY}, law_after: {_STR_ARRAY}, law_i: {_STR_ARRAY}, s_b: {_STR_ARRAY}, "
     f"s_after: {_STR_ARRAY}, s_i: {_STR_ARRAY}, lawyer_row: BOOLEAN>>, "
@@ -246,9 +246,14 @@ def _listing(root: _El) -> list[dict]:
     return rows
 
 
+def _caption_divs(root: _El) -> list[str]:
+    """Text of each div in the caption of a fourth sibling table."""
+    return [_string(d) for d in _path(_desc(root, "table", 4), "caption", "div")]
+
+
 def _party_table(root: _El) -> int:
-    title = _first(_texts(_path(_desc(root, "table", 4), "caption", "div")))
-    return 5 if title == rules.RELATED_CASES_CAPTION else 4
+    """The party table follows the related-cases table when the page has one."""
+    return 5 if rules.RELATED_CASES_CAPTION in _caption_divs(root) else 4
 
 
 def _parties(root: _El, table_no: int) -> list[dict]:
@@ -345,7 +350,7 @@ def _events(root: _El) -> list[dict]:
 
 def parse_page(kind: str | None, html: str | None) -> dict:
     """Raw text nodes of one page, by record kind; failures go to `error`."""
-    out = {"error": None, "listing": [], "related_title": None, "parties": [], "judgments": [], "events": [],
+    out = {"error": None, "listing": [], "related_titles": [], "parties": [], "judgments": [], "events": [],
            "docket_links": [], "index_links": []}
     if html is None or not html.strip():
         out["error"] = "empty page"
@@ -355,7 +360,7 @@ def parse_page(kind: str | None, html: str | None) -> dict:
         if kind in (None, "listing"):
             out["listing"] = _listing(root)
         if kind in (None, "detail"):
-            out["related_title"] = _first(_texts(_path(_desc(root, "table", 4), "caption", "div")))
+            out["related_titles"] = _caption_divs(root)
             t = _party_table(root)
             out["parties"] = _parties(root, t)
             out["judgments"] = _judgments(root, t + 1)
