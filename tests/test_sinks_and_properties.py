@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from docketflow.sources.sinks import same_rows
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -74,7 +76,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     shuffled = {k: v.repartition(7, F.rand(3)) for k, v in tables.items()}
     a = ff.flat_file(tables)
     b = ff.flat_file(shuffled)
-    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert same_rows(a, b)
 
 
 def test_carry_forward_is_idempotent(spark, sf001):
@@ -83,7 +85,7 @@ def test_carry_forward_is_idempotent(spark, sf001):
     old = tb.read_table(spark, sf001, "case_parties", prev)
     once = sn.carry_forward(now, old)
     twice = sn.carry_forward(once, old)
-    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    assert same_rows(once, twice)
 
 
 def test_chain_of_two_equals_one_merge(spark, sf001):
@@ -91,7 +93,7 @@ def test_chain_of_two_equals_one_merge(spark, sf001):
     merged = sn.carry_forward(tb.read_table(spark, sf001, "case_overviews", cur),
                               tb.read_table(spark, sf001, "case_overviews", prev))
     chain = sn.carry_forward_chain(tb.read_raw(spark, sf001, "case_overviews"))
-    assert merged.exceptAll(chain).isEmpty() and chain.exceptAll(merged).isEmpty()
+    assert same_rows(merged, chain)
 
 
 def test_state_row_is_sum_of_courts(spark, sf001):
@@ -111,7 +113,7 @@ def test_row_ordinals_match_plain_row_number(spark, sf001):
     fast = ev.row_ordinals(events, bucket_size=8)
     w = Window.partitionBy("case_code").orderBy("filing_year", "id")
     plain = events.select("case_code", "filing_year", "id", F.row_number().over(w).cast("bigint").alias("ordinal"))
-    assert fast.exceptAll(plain).isEmpty() and plain.exceptAll(fast).isEmpty()
+    assert same_rows(fast, plain)
 
 
 def test_empty_input_still_has_state_row(spark, sf001):
