@@ -22,6 +22,7 @@ from docketflow.plans import flat_file as ff
 from docketflow.plans import jobs as jb
 from docketflow.plans import reports as rp
 from docketflow.sources import pages as pg
+from docketflow.sources import sinks
 from docketflow.session import output_dir
 from docketflow.sources import tables as tb
 
@@ -215,8 +216,13 @@ def county_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_judgments(spark: SparkSession, root: str) -> DataFrame:
-    t = _latest(spark, root, "judgments", "case_overviews")
-    return rp.weekly_judgments(t["judgments"], t["case_overviews"])
+    """Weekly judgment counts for the default court; the pivoted report is written under the snapshot date."""
+    snapshot = tb.latest_snapshot(spark, root)
+    t = tb.read_case_tables(spark, root, snapshot, ("judgments", "case_overviews"))
+    counts = rp.weekly_judgments(t["judgments"], t["case_overviews"])
+    report = rp.weekly_pivot(counts).coalesce(1)
+    sinks.export_csv(report, f"{output_dir(spark, 'weekly_judgments')}/{snapshot.isoformat()}")
+    return counts
 
 
 def weekly_judgment_counts(spark: SparkSession, root: str) -> DataFrame:
