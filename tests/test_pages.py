@@ -155,3 +155,20 @@ def test_ingest_writes_six_tables_and_replaces_on_rerun(spark, pages, scratch):
     assert len(events) == 5 and sorted(r.id for r in events) == [1, 2, 3, 4, 5]
     quarantine = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert {r.page_ord for r in quarantine} == {4, 5, 6}
+
+
+def test_pages_from_html_files(spark, scratch):
+    from pathlib import Path
+
+    folder = Path(scratch) / "pages"
+    folder.mkdir()
+    (folder / "a.html").write_text(LISTING, encoding="utf-8")
+    (folder / "b.html").write_text(DOCS, encoding="utf-8")
+    (folder / "notes.txt").write_text("not a page", encoding="utf-8")
+    pages = pg.read_pages_binary(spark, str(folder))
+    parsed = pg.parse_pages(pages).collect()
+    assert len(parsed) == 2
+    listing = next(p for p in parsed if p.url.endswith("a.html"))
+    assert [r.row_pos for r in listing.listing] == [2, 3, 4]
+    docs = next(p for p in parsed if p.url.endswith("b.html"))
+    assert [link.text for link in docs.index_links] == ["Complaint", "complaint copy", "Complaint - Amended"]
