@@ -1,10 +1,12 @@
 """Per-case party and lawyer summaries.
 
 All party summaries come from one `groupBy("case_code")` over the party rows,
-and both lawyer sides from one more over the lawyer-to-party match, so the flat
-file needs two shuffles of child rows rather than one per summary. Row order
-within a case is given by `order` (default filing_year, then id): Spark has no
-scan order, so the position a list relies on is made explicit.
+and both lawyer sides from the lawyer-to-party match reduced first to distinct
+names per case, so the flat file does not shuffle child rows once per summary.
+Row order within a case is given by `order` (default filing_year, then id):
+Spark has no scan order, so the position a list relies on is made explicit.
+Name lists that keep repeats are as long as the case's party rows by
+definition; lists of distinct names are bounded by the distinct names.
 """
 
 from __future__ import annotations
@@ -103,33 +105,52 @@ def _order_cols(df: DataFrame) -> list[str]:
     return [c for c in ("source_rank", "filing_year", "id") if c in df.columns]
 
 
+def _first_seen(parties: DataFrame, lawyers: DataFrame, sides: tuple[str, ...]) -> DataFrame:
+    """Distinct represented parties and lawyers per case and side, with their first position.
+
+    Each matched row yields a party entry and a lawyer entry; one partial
+    aggregate keeps the first position of each distinct value, so what a case
+    later collects is bounded by its distinct names, not by its rows.
+    """
+    m = lawyers_by_party(parties, lawyers, keep_order=True).where(F.col("party_side").isin(list(sides)))
+    entries = m.select(
+        "case_code",
+        "party_side",
+        F.struct("p_ord", "l_ord").alias("pos"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("party").alias("kind"), or_token("party_name").alias("value")),
+                F.struct(F.lit("lawyer").alias("kind"), or_token("lawyer_name").alias("value")),
+            )
+        ).alias("e"),
+    )
+    return entries.groupBy("case_code", "party_side", "e.kind", "e.value").agg(F.min("pos").alias("first"))
+
+
+def _joined(side: str, kind: str) -> F.Column:
+    where = (F.col("party_side") == side) & (F.col("kind") == kind)
+    return join_list(collect_ordered(("first",), "value", where))
+
+
 def lawyer_summary(parties: DataFrame, lawyers: DataFrame) -> DataFrame:
     """Per case: represented defendants and plaintiffs with their distinct lawyers.
 
-    One aggregate gives both sides. Order is the matched party row's position,
-    then the lawyer row's; struck lawyers count like active ones.
+    Order is the matched party row's position, then the lawyer row's; each name
+    appears once, at its first position. Struck lawyers count like active ones.
     """
-    m = lawyers_by_party(parties, lawyers, keep_order=True).where(
-        F.col("party_side").isin(rules.DEFENDANT, rules.PLAINTIFF)
-    )
-    order = ("p_ord", "l_ord")
-    is_d = F.col("party_side") == rules.DEFENDANT
-    is_p = F.col("party_side") == rules.PLAINTIFF
-    pname, lname = or_token("party_name"), or_token("lawyer_name")
-    return m.groupBy("case_code").agg(
-        join_list(collect_ordered(order, pname, is_d), distinct=True).alias("tenant_party"),
-        join_list(collect_ordered(order, lname, is_d), distinct=True).alias("tenant_lawyer"),
-        join_list(collect_ordered(order, pname, is_p), distinct=True).alias("landlord_party"),
-        join_list(collect_ordered(order, lname, is_p), distinct=True).alias("landlord_lawyer"),
+    first = _first_seen(parties, lawyers, (rules.DEFENDANT, rules.PLAINTIFF))
+    return first.groupBy("case_code").agg(
+        _joined(rules.DEFENDANT, "party").alias("tenant_party"),
+        _joined(rules.DEFENDANT, "lawyer").alias("tenant_lawyer"),
+        _joined(rules.PLAINTIFF, "party").alias("landlord_party"),
+        _joined(rules.PLAINTIFF, "lawyer").alias("landlord_lawyer"),
     )
 
 
 def side_lawyers(parties: DataFrame, lawyers: DataFrame, side: str) -> DataFrame:
     """Per case: the distinct represented parties of one side and their distinct lawyers."""
     out = "tenant_lawyer" if side == rules.DEFENDANT else "landlord_lawyer"
-    m = lawyers_by_party(parties, lawyers, keep_order=True).where(F.col("party_side") == side)
-    order = ("p_ord", "l_ord")
-    return m.groupBy("case_code").agg(
-        join_list(collect_ordered(order, or_token("party_name")), distinct=True).alias("party"),
-        join_list(collect_ordered(order, or_token("lawyer_name")), distinct=True).alias(out),
+    first = _first_seen(parties, lawyers, (side,))
+    return first.groupBy("case_code").agg(
+        _joined(side, "party").alias("party"), _joined(side, "lawyer").alias(out)
     )
