@@ -461,3 +461,79 @@ def legacy_flat_file_export(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_court_pages(spark: SparkSession, root: str) -> DataFrame:
     return jb.ingest_court_pages(spark, _pages(spark, root), output_dir(spark, "crawl"))
+
+
+# Building blocks of the jobs above, runnable on their own
+
+
+def page_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Archived pages with their declared schema."""
+    return _pages(spark, root)
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Overviews of the latest snapshot, with the declared schema."""
+    return tb.read_table(spark, root, "case_overviews")
+
+
+def dimension_scan(spark: SparkSession, root: str) -> DataFrame:
+    """County demographics with the declared schema."""
+    return tb.read_dimension(spark, root, "demographics")
+
+
+def snapshot_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Last week's overviews as an older CSV export holds them, read back for the merge.
+
+    The previous snapshot is exported with a leading row-label column, as the
+    earlier exports were written, and read back with that column dropped, text
+    trimmed and empty or `NA` values as NULL.
+    """
+    cur, prev = tb.resolve_snapshots(spark, root)
+    rows = tb.read_table(spark, root, "case_overviews", prev or cur).drop("snapshot_date")
+    folder = f"{output_dir(spark, 'csv_snapshots')}/{(prev or cur).isoformat()}/case_overviews"
+    sinks.export_csv(rows, folder, row_labels=True)
+    return sinks.read_csv_export(spark, folder, f"{schemas.CASE_OVERVIEWS}, filing_year INT", row_numbers=True)
+
+
+def route_records(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each case table receives from the parsed crawl."""
+    parsed = jb.stage(spark, {"parsed": _parsed(spark, root)}, output_dir(spark, "routed_pages"))["parsed"]
+    tables = jb.pages_to_tables(parsed)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def parties_by_side(spark: SparkSession, root: str) -> DataFrame:
+    """Defendant rows of the latest snapshot (exact side match)."""
+    return pt.by_side(_latest(spark, root, "case_parties")["case_parties"], "Defendant")
+
+
+def moratorium_flags_open(spark: SparkSession, root: str) -> DataFrame:
+    """Moratorium flags with open-ended periods, as the older flat file has them."""
+    from docketflow import rules
+
+    c = _latest(spark, root, "case_overviews")["case_overviews"]
+    state = (rules.STATE_MORATORIUM[0], None)
+    county = (rules.MULTNOMAH_MORATORIUM[0], None)
+    return ff.moratorium_flags(c, state, county).select(
+        "case_code", "filing_year", "location", "date", "Oregon_Moratorium", "Multnomah_Moratorium"
+    )
+
+
+def presence_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per flat-file case: whether a landlord lawyer, a tenant lawyer and an agent are named."""
+    return _flat(spark, root).select("case_code", "landlord_has_lawyer", "tenant_has_lawyer", "AGENT")
+
+
+def county_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per court since 2022: filings, dismissals, eviction judgments, open cases, representation."""
+    return rp.county_counts(_flat(spark, root))
+
+
+def evidence_union(spark: SparkSession, root: str) -> DataFrame:
+    """Cases found in the docket events or the judgments of the latest snapshot."""
+    t = _latest(spark, root, "case_events", "judgments")
+    return t["case_events"].select("case_code").union(t["judgments"].select("case_code")).distinct()

@@ -1,0 +1,2 @@
+-- Archived pages.
+SELECT * FROM court_pages
