@@ -376,18 +376,23 @@ def parse_page(kind: str | None, html: str | None) -> dict:
     return out
 
 
+# Pages converted to Python objects at a time; bounds worker memory on large pages.
+SLICE_ROWS = 256
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = batch.to_pydict()
-        rows = []
-        for i in range(batch.num_rows):
-            rec = parse_page(cols["kind"][i], cols["html"][i])
-            rec.update(
-                page_ord=cols["page_ord"][i], kind=cols["kind"][i], url=cols["url"][i],
-                location=cols["location"][i], case_code=cols["case_code"][i],
-            )
-            rows.append(rec)
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            cols = batch.slice(start, SLICE_ROWS).to_pydict()
+            rows = []
+            for i in range(len(cols["page_ord"])):
+                rec = parse_page(cols["kind"][i], cols["html"][i])
+                rec.update(
+                    page_ord=cols["page_ord"][i], kind=cols["kind"][i], url=cols["url"][i],
+                    location=cols["location"][i], case_code=cols["case_code"][i],
+                )
+                rows.append(rec)
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
