@@ -119,3 +119,29 @@ def test_empty_input_still_has_state_row(spark, sf001):
     flat = ff.flat_file(tb.read_case_tables(spark, sf001, tables=schemas.MERGED_TABLES)).where(F.lit(False))
     rows = rp.county_summary(flat, tb.read_dimension(spark, sf001, "demographics")).collect()
     assert len(rows) == 1 and rows[0].location == "Oregon" and rows[0].Filings == 0
+
+
+def test_chain_equals_week_by_week_fold(spark):
+    # Made-up overviews over three weekly snapshots: cases come, go and come back.
+    weeks = [dt.date(2022, 11, 1), dt.date(2022, 11, 8), dt.date(2022, 11, 15)]
+    present = {
+        "A": {0: "Open", 1: "Closed", 2: "Closed"},
+        "B": {0: "Open"},
+        "C": {1: "Open", 2: None},
+        "D": {0: "Open", 2: "Stayed"},
+        "E": {2: "Open"},
+    }
+    rows = [
+        (code, None, None, None, None, status, "Lane", weeks[w], 2022)
+        for code, seen in present.items()
+        for w, status in seen.items()
+    ]
+    ddl = f"{schemas.CASE_OVERVIEWS}, snapshot_date DATE, filing_year INT"
+    all_rows = spark.createDataFrame(rows, ddl)
+    state = all_rows.where(F.col("snapshot_date") == weeks[0])
+    for w in weeks[1:]:
+        state = sn.carry_forward(all_rows.where(F.col("snapshot_date") == w), state)
+    chain = sn.carry_forward_chain(all_rows)
+    assert same_rows(state, chain)
+    got = {(r.case_code, r.snapshot_date) for r in chain.collect()}
+    assert got == {("A", weeks[2]), ("B", weeks[0]), ("C", weeks[2]), ("D", weeks[2]), ("E", weeks[2])}
