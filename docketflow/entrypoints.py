@@ -537,3 +537,11 @@ def evidence_union(spark: SparkSession, root: str) -> DataFrame:
     """Cases found in the docket events or the judgments of the latest snapshot."""
     t = _latest(spark, root, "case_events", "judgments")
     return t["case_events"].select("case_code").union(t["judgments"].select("case_code")).distinct()
+
+
+def representation_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return rp.representation_by_quarter(_flat(spark, root))
+
+
+def default_judgment_share(spark: SparkSession, root: str) -> DataFrame:
+    return rp.default_judgment_share(_flat(spark, root))

@@ -334,3 +334,45 @@ def approx_days_quantiles(days: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("days", 0.5, accuracy).cast("int").alias("p50_days"),
         F.percentile_approx("days", 0.9, accuracy).cast("int").alias("p90_days"),
     )
+
+
+def representation_by_quarter(flat: DataFrame, since: _dt.date = rules.REPORT_SINCE) -> DataFrame:
+    """Per court and filing quarter: representation shares and eviction rates by tenant representation.
+
+    Shares are over the quarter's cases; an eviction rate is NULL when its
+    group has no cases.
+    """
+    rows = flat.where(F.col("date") >= F.lit(since)).withColumn("quarter", F.trunc("date", "quarter"))
+    tenant = F.col("tenant_has_lawyer") == 1
+    evicted = F.col("Judgment_General") == 1
+    counts = rows.groupBy("location", "quarter").agg(
+        F.count(F.lit(1)).alias("cases"),
+        _count_if(F.col("landlord_has_lawyer") == 1).alias("landlord_represented"),
+        _count_if(tenant).alias("tenant_represented"),
+        _count_if(evicted & tenant).alias("evictions_represented"),
+        _count_if(evicted & ~tenant).alias("evictions_unrepresented"),
+    )
+    unrepresented = F.col("cases") - F.col("tenant_represented")
+    return counts.select(
+        "location",
+        "quarter",
+        "cases",
+        (F.col("landlord_represented") / F.col("cases")).alias("landlord_share"),
+        (F.col("tenant_represented") / F.col("cases")).alias("tenant_share"),
+        F.try_divide(F.col("evictions_represented").cast("double"), F.col("tenant_represented")).alias(
+            "eviction_rate_represented"
+        ),
+        F.try_divide(F.col("evictions_unrepresented").cast("double"), unrepresented).alias(
+            "eviction_rate_unrepresented"
+        ),
+    )
+
+
+def default_judgment_share(flat: DataFrame) -> DataFrame:
+    """Per court and filing month: eviction judgments, how many followed a default, and the share."""
+    evictions = flat.where((F.col("Judgment_General") == 1) & F.col("month").isNotNull())
+    counts = evictions.groupBy("location", "month").agg(
+        F.count(F.lit(1)).alias("evictions"),
+        _count_if(F.col("Default") == 1).alias("after_default"),
+    )
+    return counts.withColumn("default_share", F.col("after_default") / F.col("evictions"))
