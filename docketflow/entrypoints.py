@@ -32,10 +32,12 @@ def _latest(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]
 
 
 def _pair(spark: SparkSession, root: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """This week's and last week's rows; with a single snapshot stored, last week is empty."""
     cur, prev = tb.resolve_snapshots(spark, root)
+    current = tb.read_table(spark, root, table, cur)
     if prev is None:
-        raise ValueError("a previous snapshot is needed")
-    return tb.read_table(spark, root, table, cur), tb.read_table(spark, root, table, prev)
+        return current, current.where(F.lit(False))
+    return current, tb.read_table(spark, root, table, prev)
 
 
 # Party and lawyer summaries
@@ -308,7 +310,9 @@ def weekly_outcome_changes(spark: SparkSession, root: str) -> DataFrame:
     cur, prev = tb.resolve_snapshots(spark, root)
     names = ("case_overviews", "case_parties", "lawyers", "judgments")
     new = ff.case_outcome_status(tb.read_case_tables(spark, root, cur, names))
-    old = ff.case_outcome_status(tb.read_case_tables(spark, root, prev, names))
+    old = ff.case_outcome_status(tb.read_case_tables(spark, root, prev or cur, names))
+    if prev is None:
+        old = old.where(F.lit(False))
     o = old.select("case_code", F.col("status").alias("old_status"), F.col("judgment").alias("old_judgment"))
     n = new.select("case_code", F.col("status").alias("new_status"), F.col("judgment").alias("new_judgment"))
     changed = ~F.col("old_status").eqNullSafe(F.col("new_status")) | ~F.col("old_judgment").eqNullSafe(

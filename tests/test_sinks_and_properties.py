@@ -145,3 +145,16 @@ def test_chain_equals_week_by_week_fold(spark):
     assert same_rows(state, chain)
     got = {(r.case_code, r.snapshot_date) for r in chain.collect()}
     assert got == {("A", weeks[2]), ("B", weeks[0]), ("C", weeks[2]), ("D", weeks[2]), ("E", weeks[2])}
+
+
+def test_single_snapshot_store_merges_to_itself(spark, scratch, sf001):
+    from docketflow import entrypoints as ep
+
+    latest = tb.latest_snapshot(spark, sf001)
+    store = f"{scratch}/one"
+    for t in ("case_overviews", "case_parties"):
+        tb.read_table(spark, sf001, t, latest).write.parquet(f"{store}/{t}.parquet")
+    merged = ep.carry_forward_parties(spark, store)
+    assert same_rows(merged, tb.read_table(spark, store, "case_parties"))
+    assert ep.missing_cases(spark, store).count() == 0
+    assert ep.status_changes(spark, store).count() == 0
