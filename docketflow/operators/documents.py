@@ -35,11 +35,14 @@ def documents_by_case(files: DataFrame, blobs: DataFrame) -> DataFrame:
 def write_documents_by_case(docs: DataFrame, target: str) -> None:
     """Write documents grouped by case, replacing earlier output.
 
-    Rows are hash-distributed by case_code and sorted by case and name, so each
-    case's documents sit together in one file under their `target` name. A
-    folder per case would mean millions of tiny folders on a large store.
+    Rows are range-partitioned and sorted on (case_code, doc_name), so each
+    case's documents are contiguous, in one file or a run of consecutive files,
+    and a case with very many documents is split over several tasks. A folder
+    per case would mean millions of tiny folders on a large store.
     """
-    docs.repartition("case_code").sortWithinPartitions("case_code", "doc_name").write.mode("overwrite").parquet(target)
+    docs.repartitionByRange("case_code", "doc_name").sortWithinPartitions("case_code", "doc_name").write.mode(
+        "overwrite"
+    ).parquet(target)
 
 
 def tag_types(blobs: DataFrame, signatures: DataFrame) -> DataFrame:
