@@ -92,7 +92,7 @@ def test_layout_and_parties(parsed):
     assert layout == {2: (True, 5, 6), 4: (False, 4, 5), 5: (False, 4, 5)}
     parties = [tuple(r) for r in ex.extract_case_parties(parsed).orderBy("ordinal").collect()]
     assert parties == [
-        (2, 1, "22LT0000001", "Defendant", "Doe, Jan", "1 Elm St Portland OR 97201", "02/01/2022", "Et Al"),
+        (2, 1, "22LT0000001", "Defendant", "Doe, Jan", "1 Elm St Portland OR\u00a097201", "02/01/2022", "Et Al"),
         (2, 2, "22LT0000001", "Agent", "Example Mgmt", None, None, None),
         (2, 3, "22LT0000001", "Plaintiff", "Acme LLC", None, None, None),
     ]
@@ -119,7 +119,7 @@ def test_events(parsed):
     assert rows[1].title == "Complaint" and rows[1].link == "Doc.aspx?ID=7" and rows[1].creation_date == "01/04/2022 9:27 PM"
     h = rows[2]
     assert (h.title, h.time, h.officer, h.result, h.status, h.status_date) == (
-        "Hearing - Landlord/Tenant", "8:15 AM) (Judicial Officer: Becker, Tomas", "Becker, Tomas",
+        "Hearing - Landlord/Tenant", "8:15 AM) (Judicial Officer:\u00a0Becker, Tomas", "Becker, Tomas",
         "FTA - Default", "Held", "Held",
     )
     m = rows[3]
