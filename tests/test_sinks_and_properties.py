@@ -22,7 +22,7 @@ def test_csv_round_trip_quotes_newlines_nulls(spark, scratch):
     rows = [
         (1, "22LT1", 'Doe, "JJ"', "1 Elm\nSt", None, "Defendant", "  ", 2022),
         (2, "22LT1", "NA", " padded ", "Et Al", "Plaintiff", None, 2022),
-        (3, "22LT2", "Smith, Ann ", "", None, "Agent", "01/02/2022", 2022),
+        (3, "22LT2", "Smith,\u00a0Ann\u00a0", "", None, "Agent", "01/02/2022", 2022),
     ]
     ddl = f"{schemas.CASE_PARTIES}, filing_year INT"
     df = spark.createDataFrame(rows, ddl)
@@ -30,7 +30,7 @@ def test_csv_round_trip_quotes_newlines_nulls(spark, scratch):
     assert [tuple(r) for r in back] == [
         (1, "22LT1", 'Doe, "JJ"', "1 Elm\nSt", None, "Defendant", None, 2022),
         (2, "22LT1", None, "padded", "Et Al", "Plaintiff", None, 2022),
-        (3, "22LT2", "Smith, Ann", None, None, "Agent", "01/02/2022", 2022),
+        (3, "22LT2", "Smith,\u00a0Ann", None, None, "Agent", "01/02/2022", 2022),
     ]
 
 
