@@ -48,6 +48,10 @@ def stage(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) ->
     return out
 
 
+def _csv_task(df: DataFrame, folder: str):
+    return lambda: sinks.export_csv(df, folder)
+
+
 # Snapshot store
 
 
@@ -155,8 +159,12 @@ def weekly_snapshot_merge(
     merged = stage(spark, merged, f"{out.rstrip('/')}/staged/{cur.isoformat()}")
     store = f"{out.rstrip('/')}/store"
     sinks.write_snapshot(merged, store, cur)
-    for t, df in merged.items():
-        sinks.export_csv(df.drop("source_rank", "snapshot_date"), f"{out.rstrip('/')}/csv/{cur.isoformat()}/{t}")
+    sinks.run_together(
+        [
+            _csv_task(df.drop("source_rank", "snapshot_date"), f"{out.rstrip('/')}/csv/{cur.isoformat()}/{t}")
+            for t, df in merged.items()
+        ]
+    )
     parts = [
         df.agg(
             F.count(F.when(F.col("source_rank") == 0, 1)).alias("current_rows"),
@@ -192,13 +200,13 @@ def weekly_flat_file_refresh(
     flat = ff.flat_file(merged)
     sinks.export_parquet(flat, f"{run}/typed/flat_file")
     flat = spark.read.parquet(f"{run}/typed/flat_file")
-    for t, df in merged.items():
-        sinks.export_csv(df.drop("source_rank"), f"{run}/csv/{t}")
-    sinks.export_csv(flat, f"{run}/csv/flat_file")
     demographics = tb.read_dimension(spark, root, "demographics")
-    sinks.export_csv(rp.county_summary(flat, demographics).coalesce(1), f"{run}/reports/county_summary")
     weekly = rp.weekly_pivot(rp.weekly_judgments(merged["judgments"], merged["case_overviews"], location))
-    sinks.export_csv(weekly.coalesce(1), f"{run}/reports/weekly_judgments")
+    outputs = {f"csv/{t}": df.drop("source_rank") for t, df in merged.items()}
+    outputs["csv/flat_file"] = flat
+    outputs["reports/county_summary"] = rp.county_summary(flat, demographics).coalesce(1)
+    outputs["reports/weekly_judgments"] = weekly.coalesce(1)
+    sinks.run_together([_csv_task(df, f"{run}/{name}") for name, df in outputs.items()])
     return flat
 
 
