@@ -383,12 +383,18 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return pg.read_pages(spark, tb.table_path(root, "court_pages"))
 
 
-def _parsed(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
-    """Parsed pages, only of the given kinds (the filter reaches the Parquet scan)."""
+def _parsed(spark: SparkSession, root: str, *kinds: str, once: bool = True) -> DataFrame:
+    """Parsed pages, only of the given kinds (the filter reaches the Parquet scan).
+
+    With `once`, redelivered copies of a page are dropped (one shuffle of the
+    parsed rows); jobs that reduce by case with a minimum over (page, row)
+    are unaffected by identical copies and skip it.
+    """
     pages = _pages(spark, root)
     if kinds:
         pages = pages.where(F.col("kind").isin(list(kinds)))
-    return ex.distinct_pages(pg.parse_pages(pages))
+    parsed = pg.parse_pages(pages)
+    return ex.distinct_pages(parsed) if once else parsed
 
 
 def extract_case_overviews(spark: SparkSession, root: str) -> DataFrame:
@@ -398,7 +404,7 @@ def extract_case_overviews(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_case_overviews(spark: SparkSession, root: str) -> DataFrame:
     """One overview per listed case, the first listing winning."""
-    return ex.dedupe_case_overviews(ex.extract_case_overviews(_parsed(spark, root, "listing")))
+    return ex.dedupe_case_overviews(ex.extract_case_overviews(_parsed(spark, root, "listing", once=False)))
 
 
 def detect_party_layout(spark: SparkSession, root: str) -> DataFrame:
@@ -460,7 +466,7 @@ def page_parse_errors(spark: SparkSession, root: str) -> DataFrame:
 def cases_to_refetch(spark: SparkSession, root: str) -> DataFrame:
     """Listed cases whose case page is missing or broken, for a restarted crawl."""
     pages = _pages(spark, root).dropDuplicates(["page_ord"])
-    return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root, "listing")), pages)
+    return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root, "listing", once=False)), pages)
 
 
 # Stored documents
