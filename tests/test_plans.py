@@ -43,3 +43,10 @@ def test_only_the_parse_runs_python(spark, sf001):
     plan = _plan(ep.extract_case_events(spark, sf001))
     assert plan.count("MapInArrow") == 1 or plan.count("PythonMapInArrow") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_flat_file_reads_each_child_table_once(spark, sf001):
+    plan = _plan(ep.flat_file(spark, sf001))
+    scans = [l for l in plan.splitlines() if "FileScan parquet" in l]
+    for table, times in (("judgments", 1), ("case_events", 1), ("case_overviews", 1), ("lawyers", 1)):
+        assert sum(f"{table}.parquet" in l for l in scans) == times, table
