@@ -23,7 +23,7 @@ from docketflow.session import ship_package
 
 NEIGHBOURS = 32
 # Random projections for the first graph, and vectors compared with each other in one block.
-PROJECTIONS = 8
+PROJECTIONS = 6
 BLOCK = 4000
 # Neighbours by incoming edges that take part in a round, as many on average at most.
 INCOMING = 24
@@ -31,7 +31,7 @@ ROUNDS = 3
 # Vectors a search keeps in view, and those whose edges it follows in one step.
 BEAM = 192
 STEP = 40
-STEPS = 5
+STEPS = 4
 _LISTS = "other array<long>, score array<float>"
 
 
@@ -70,15 +70,16 @@ def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, rows: int, ke
 
 
 def _merged(lists: DataFrame, keep: int) -> DataFrame:
-    """Per id, the best distinct partners of all its lists."""
+    """Per id, the best distinct partners of all its lists, without itself."""
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         other = batch.column(1).flatten()
         counts = np.diff(np.asarray(batch.column(1).offsets))
         inner = np.diff(np.asarray(other.offsets))
         owner = np.repeat(np.repeat(np.arange(batch.num_rows), counts), inner)
-        flat = np.asarray(other.flatten()), np.asarray(batch.column(2).flatten().flatten())
-        best = _best(owner, *flat, batch.num_rows, keep)
+        other, score = np.asarray(other.flatten()), np.asarray(batch.column(2).flatten().flatten())
+        apart = other != np.asarray(batch.column(0))[owner]
+        best = _best(owner[apart], other[apart], score[apart], batch.num_rows, keep)
         return pa.RecordBatch.from_arrays(
             [batch.column(0), _array(best[0], best[2], pa.int64()), _array(best[1], best[2], pa.float32())],
             names=["id", "other", "score"],
