@@ -4,17 +4,19 @@ A document is the set of its five-word shingles. One permutation scatters the
 shingles, a second one, shifted by one place for each coordinate, gives all
 coordinates of the signature. Documents that agree on a whole band of coordinates
 are candidates. Equal sets are merged first, so a group of copies counts once; the
-candidates are then linked through a few members of each bucket, and only documents
-that are still apart are compared with each other. Every link is confirmed on the
+candidates are then linked to the most central member of each bucket, and only
+documents that are still apart are compared with each other. Every link is confirmed on the
 full shingle sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,9 @@ SIMILAR_PERCENT = 85
 BANDS = 20
 BAND_SIZE = 5
 PLACES = 1 << 20
+# Members compared with each other at once are two chunks of about this many.
+CHUNK = 256
+COLUMNS = 8192
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +114,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.col("na") + F.col("nb") - common)).select("a", "b")
 
 
+def _links_between_parts(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between members of one bucket that belong to different parts.
+
+    A large bucket is cut into chunks by a hash, and every two chunks meet in a group of
+    limited size. The groups are compared where their sets are, so only links leave them.
+    """
+    split = placed.groupBy("band", "bucket").agg((F.min("part") != F.max("part")).alias("split")).where("split")
+    placed = placed.join(split.drop("split"), ["band", "bucket"])
+    chunks = F.ceil(F.col("members") / CHUNK)
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("rep"), chunks))
+    met = placed.withColumn("met", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    group = F.struct("band", "bucket", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
+    rows = met.select(F.xxhash64(group).alias("group"), "rep", "part").join(sets, "rep").select("group", "rep", "part", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            groups = np.asarray(batch.column(0))
+            edges = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                if waiting and end > start and waiting[0].column(0)[0] != batch.column(0)[start]:
+                    yield _linked(waiting, percent)
+                    waiting = []
+                if end > start:
+                    waiting.append(batch.slice(start, end - start))
+        if waiting:
+            yield _linked(waiting, percent)
+
+    ordered = rows.repartition("group").sortWithinPartitions("group", "rep")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _linked(group: list[pa.RecordBatch], percent: int) -> pa.RecordBatch:
+    """One confirmed link for every two parts of a group that have any."""
+    table = pa.Table.from_batches(group).combine_chunks()
+    rep, part = np.asarray(table["rep"]), np.asarray(table["part"])
+    lists = table["shingles"].combine_chunks()
+    sizes = np.asarray(pc.list_value_length(lists)).astype(np.int64)
+    _, code, times = np.unique(np.asarray(lists.flatten()), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(rep)), sizes)
+    often = np.flatnonzero(times > 1)
+    place = np.full(len(times), -1)
+    place[often] = np.arange(len(often))
+    code = place[code]
+    common = np.zeros((len(rep), len(rep)), np.float32)
+    for low in range(0, len(often), COLUMNS):
+        here = (code >= low) & (code < low + COLUMNS)
+        has = np.zeros((len(rep), COLUMNS), np.float32)
+        has[row[here], code[here] - low] = 1
+        common += has @ has.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    x, y = np.nonzero(linked & (part[:, None] < part))
+    _, first = np.unique(np.stack([part[x], part[y]], axis=1), axis=0, return_index=True)
+    return pa.RecordBatch.from_arrays([pa.array(rep[x[first]]), pa.array(rep[y[first]])], names=["a", "b"])
+
+
 def near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -126,9 +187,12 @@ def near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str = "doc
     same = usable.groupBy("n_shingles", "s1", "s2").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"))
     same = stage(same, "copies-distinct")
     banded = same.select("rep", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "bucket"))
-    least = lambda b: F.min(F.struct(F.xxhash64("rep", "band").alias("h"), "rep", "n")).alias(b)
-    shared = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("members"), least("hub")).where("members > 1")
-    members = stage(banded.join(shared.drop("members"), ["band", "bucket"]), "copies-buckets")
+    shared = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = stage(banded.join(shared, ["band", "bucket"]), "copies-buckets")
+    # The member that meets most others over all its buckets is the likely origin of a group: its hub.
+    met = members.groupBy("rep").agg(F.sum("members").alias("met"))
+    hubs = members.join(met, "rep").groupBy("band", "bucket").agg(F.max(F.struct("met", "rep", "n")).alias("hub"))
+    members = members.join(hubs, ["band", "bucket"])
 
     texts = members.select(F.col("rep").alias("doc_id")).distinct()
     wanted = source.join(texts, "doc_id").dropDuplicates(["doc_id"])
@@ -141,21 +205,10 @@ def near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str = "doc
     links = stage(_confirmed(first.distinct(), sets, percent), "copies-links")
     parts = connected_components(links)
 
-    # Members of one bucket that are still apart: compare each such pair once.
-    placed = members.join(parts.withColumnRenamed("node", "rep"), "rep", "left")
-    placed = placed.select("band", "bucket", "rep", "n", "hub", F.coalesce("component", "rep").alias("part"))
-    split = placed.groupBy("band", "bucket").agg((F.min("part") != F.max("part")).alias("split")).where("split")
-    placed = placed.join(split.drop("split"), ["band", "bucket"])
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = x.join(
-        y,
-        F.expr(
-            "x.band = y.band AND x.bucket = y.bucket AND x.rep < y.rep AND x.part != y.part"
-            " AND x.rep != x.hub.rep AND y.rep != y.hub.rep"
-            f" AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-        ),
-    ).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
-    more = stage(_confirmed(apart.distinct(), sets, percent), "copies-links")
+    # Other members of a bucket that are still apart: compare them with each other.
+    placed = members.where("rep != hub.rep").join(parts.withColumnRenamed("node", "rep"), "rep", "left")
+    placed = placed.select("band", "bucket", "rep", "members", F.coalesce("component", "rep").alias("part"))
+    more = stage(_links_between_parts(placed, sets, percent), "copies-links")
     if not more.isEmpty():
         joined = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
         parts = connected_components(joined)
