@@ -255,9 +255,10 @@ def weekly_judgments(spark: SparkSession, root: str) -> DataFrame:
     """Weekly judgment counts for the default court; the pivoted report is written under the snapshot date."""
     snapshot = tb.latest_snapshot(spark, root)
     t = tb.read_case_tables(spark, root, snapshot, ("judgments", "case_overviews"))
+    folder = f"{output_dir(spark, 'weekly_judgments')}/{snapshot.isoformat()}"
     counts = rp.weekly_judgments(t["judgments"], t["case_overviews"])
-    report = rp.weekly_pivot(counts).coalesce(1)
-    sinks.export_csv(report, f"{output_dir(spark, 'weekly_judgments')}/{snapshot.isoformat()}")
+    counts = jb.stage(spark, {"counts": counts}, f"{folder}-staged")["counts"]
+    sinks.export_csv(rp.weekly_pivot(counts).coalesce(1), folder, null="")
     return counts
 
 
@@ -465,8 +466,7 @@ def page_parse_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def cases_to_refetch(spark: SparkSession, root: str) -> DataFrame:
     """Listed cases whose case page is missing or broken, for a restarted crawl."""
-    pages = _pages(spark, root).dropDuplicates(["page_ord"])
-    return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root, "listing", once=False)), pages)
+    return ex.cases_to_refetch(ex.extract_case_overviews(_parsed(spark, root, "listing", once=False)), _pages(spark, root))
 
 
 # Stored documents
@@ -477,7 +477,7 @@ def case_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = dc.documents_by_case(tb.read_table(spark, root, "files"), tb.read_dimension(spark, root, "blobs"))
     target = f"{output_dir(spark, 'case_documents')}/{tb.latest_snapshot(spark, root)}"
     dc.write_documents_by_case(docs, target)
-    return docs
+    return spark.read.schema(docs.schema).parquet(target)
 
 
 def document_types(spark: SparkSession, root: str) -> DataFrame:
@@ -487,8 +487,7 @@ def document_types(spark: SparkSession, root: str) -> DataFrame:
 
 def document_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents and bytes per detected file type."""
-    blobs = tb.read_dimension(spark, root, "blobs")
-    return dc.type_counts(dc.tag_types(blobs, tb.read_dimension(spark, root, "file_signatures")), blobs)
+    return dc.type_counts(tb.read_dimension(spark, root, "blobs"), tb.read_dimension(spark, root, "file_signatures"))
 
 
 def documents_without_content(spark: SparkSession, root: str) -> DataFrame:

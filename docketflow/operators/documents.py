@@ -1,8 +1,8 @@
 """Stored complaint documents: grouping by case and tagging file types.
 
-The signature table is a fixed list of leading-byte patterns (ten rows), so it
-is broadcast; each document's leading bytes are compared with every signature
-and the longest match wins. Only the first bytes of each document are read
+The signature table is a fixed list of leading-byte patterns (ten rows); each
+document's leading bytes are compared with every signature and the longest
+match wins. Only the first bytes of each document are read
 into the comparison, never the whole content.
 """
 
@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Longest signature the tagger compares, in bytes; signatures are short magic numbers.
-MAX_SIGNATURE_BYTES = 32
-
 
 def documents_by_case(files: DataFrame, blobs: DataFrame) -> DataFrame:
     """One row per stored file with a blob: its bytes under `case_code/<base name of path>`.
@@ -45,39 +42,32 @@ def write_documents_by_case(docs: DataFrame, target: str) -> None:
     ).parquet(target)
 
 
-def tag_types(blobs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Tag each blob with the extension of its longest matching leading-byte signature.
+def file_type(content: str, signatures: DataFrame) -> F.Column:
+    """The longest signature a document begins with, as (ext, magic_hex); NULL without any.
 
-    A signature matches when the bytes its hex digits spell are a prefix of the
-    content. No match gives NULL ext and magic_hex; among equal-length matches
-    the smallest ext wins. Each blob is cut into its prefixes of the signature
-    lengths (a handful), so matching is an equi-join on the hex text against
-    the broadcast signature table.
+    Among equally long matches the smallest ext wins. The signature list is short and
+    fixed, so it becomes one expression and documents are only scanned.
     """
-    sig = signatures.select(
-        "ext", "magic_hex", F.upper("magic_hex").alias("_hex"), (F.length("magic_hex") / 2).cast("int").alias("_n")
-    )
-    lengths = sorted({r[0] for r in sig.select("_n").distinct().collect() if r[0] and r[0] <= MAX_SIGNATURE_BYTES})
-    prefixes = F.array(*[F.struct(F.lit(n).alias("n"), F.hex(F.substring("content", 1, n)).alias("h")) for n in lengths])
-    cut = blobs.select("path", F.explode(prefixes).alias("p")) if lengths else blobs.select("path").where(F.lit(False))
-    hits = cut.join(
-        F.broadcast(sig), (F.col("p.h") == F.col("_hex")) & (F.col("p.n") == F.col("_n"))
-    ).select("path", "ext", "magic_hex", "_n")
-    best = hits.groupBy("path").agg(F.min_by(F.struct("ext", "magic_hex"), F.struct(-F.col("_n"), F.col("ext"))).alias("w"))
-    return (
-        blobs.select("path")
-        .join(best, "path", "left")
-        .select("path", F.col("w.ext").alias("ext"), F.col("w.magic_hex").alias("magic_hex"))
-    )
+    known = [(len(r.magic_hex) // 2, r.ext, r.magic_hex) for r in signatures.collect() if r.magic_hex]
+    known.sort(key=lambda k: (-k[0], k[1] is not None, k[1] or ""))
+    found = F.lit(None).cast("struct<ext:string,magic_hex:string>")
+    for size, ext, magic in reversed(known):
+        pair = F.struct(F.lit(ext).cast("string").alias("ext"), F.lit(magic).alias("magic_hex"))
+        found = F.when(F.hex(F.substring(content, 1, size)) == magic.upper(), pair).otherwise(found)
+    return found
+
+
+def tag_types(blobs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Tag each blob with the extension of its longest matching leading-byte signature."""
+    tagged = blobs.select("path", file_type("content", signatures).alias("w"))
+    return tagged.select("path", "w.ext", "w.magic_hex")
 
 
-def type_counts(tagged: DataFrame, blobs: DataFrame) -> DataFrame:
+def type_counts(blobs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Documents and total bytes per detected type (NULL for unrecognised)."""
-    sizes = blobs.select("path", F.length("content").cast("bigint").alias("_bytes"))
-    return (
-        tagged.join(sizes, "path")
-        .groupBy("ext")
-        .agg(F.count(F.lit(1)).alias("documents"), F.sum("_bytes").cast("bigint").alias("total_bytes"))
+    sizes = blobs.select(file_type("content", signatures)["ext"].alias("ext"), F.length("content").alias("_bytes"))
+    return sizes.groupBy("ext").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("_bytes").cast("bigint").alias("total_bytes")
     )
 
 

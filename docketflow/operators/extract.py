@@ -53,6 +53,11 @@ def distinct_pages(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["page_ord"])
 
 
+def whole_pages(parsed: DataFrame) -> DataFrame:
+    """Pages that arrived whole; a truncated page can hold half a record."""
+    return parsed.where(F.col("reason").isNull())
+
+
 def of_kind(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.where(F.col("kind") == kind)
 

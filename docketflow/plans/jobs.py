@@ -71,9 +71,13 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, ddl: str) ->
 
 
 def typed_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write each table as Parquet, read it back, and check it is unchanged."""
+    """Write each table as Parquet, read it back, and check it is unchanged.
+
+    Tables are computed once, to a staged copy that the export is written from and
+    compared with.
+    """
     rows = []
-    for name, df in tables.items():
+    for name, df in stage(spark, tables, f"{folder.rstrip('/')}/staged").items():
         path = f"{folder.rstrip('/')}/{name}"
         sinks.export_parquet(df, path)
         back = spark.read.parquet(path)
@@ -102,17 +106,23 @@ def snapshot_quality_report(spark: SparkSession, root: str, tables: Sequence[str
         content = [c for c in df.columns if c != "id"]
         distinct = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_c"))
         bad = parse_date("date").isNull() if "date" in content and t != "files" else F.lit(False)
+        # One row per case meets the overviews, however many rows the case has.
+        cases = distinct.groupBy("snapshot_date", "case_code").agg(
+            F.sum("_c").alias("_c"),
+            F.sum(F.when(bad, F.col("_c")).otherwise(0)).alias("_bad"),
+            F.count(F.lit(1)).alias("_d"),
+        )
         if t == "case_overviews":
             orphan = F.lit(False)
         else:
-            distinct = distinct.join(overview_keys, ["snapshot_date", "case_code"], "left")
+            cases = cases.join(overview_keys, ["snapshot_date", "case_code"], "left")
             orphan = F.col("_ov").isNull()
         parts.append(
-            distinct.groupBy("snapshot_date").agg(
+            cases.groupBy("snapshot_date").agg(
                 F.sum("_c").alias("n_rows"),
                 F.sum(F.when(orphan, F.col("_c")).otherwise(0)).alias("n_orphans"),
-                F.sum(F.when(bad, F.col("_c")).otherwise(0)).alias("n_bad_dates"),
-                F.count(F.lit(1)).alias("_d"),
+                F.sum("_bad").alias("n_bad_dates"),
+                F.sum("_d").alias("_d"),
             ).select(
                 F.lit(t).alias("table_name"),
                 "snapshot_date",
@@ -205,8 +215,9 @@ def weekly_flat_file_refresh(
     outputs = {f"csv/{t}": df.drop("source_rank") for t, df in merged.items()}
     outputs["csv/flat_file"] = flat
     outputs["reports/county_summary"] = rp.county_summary(flat, demographics).coalesce(1)
-    outputs["reports/weekly_judgments"] = weekly.coalesce(1)
-    sinks.run_together([_csv_task(df, f"{run}/{name}") for name, df in outputs.items()])
+    tasks = [_csv_task(df, f"{run}/{name}") for name, df in outputs.items()]
+    tasks.append(lambda: sinks.export_csv(weekly.coalesce(1), f"{run}/reports/weekly_judgments", null=""))
+    sinks.run_together(tasks)
     return flat
 
 
@@ -223,10 +234,6 @@ def legacy_flat_file_export(
     carry-forward; exports are CSV and Parquet under the snapshot date.
     """
     snapshot = snapshot or tb.latest_snapshot(spark, root)
-    if years is None:
-        years = sorted(
-            r[0] for r in tb.read_table(spark, root, "case_overviews", snapshot).select("filing_year").distinct().collect()
-        )
     stacked = {}
     for t in schemas.CASE_TABLES:
         df = tb.union_filing_years(spark, root, t, snapshot, years).withColumnRenamed("source_ord", "source_rank")
@@ -263,12 +270,13 @@ def _numbered(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def pages_to_tables(parsed: DataFrame, files: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six case tables from parsed pages (each page once).
+    """The six case tables from parsed pages (each page once); truncated and empty pages give no rows.
 
     Overviews keep the first listing of each case. Child rows are numbered per
     case in page order. Without a download manifest, `files` rows carry the
     complaint URL and a NULL storage path.
     """
+    parsed = ex.whole_pages(parsed)
     overviews = ex.dedupe_case_overviews(ex.extract_case_overviews(parsed)).withColumn(
         "filing_year", _filing_year(F.col("case_code"))
     )
@@ -295,13 +303,18 @@ def pages_to_tables(parsed: DataFrame, files: DataFrame | None = None) -> dict[s
 
 
 def ingest_court_pages(
-    spark: SparkSession, pages: DataFrame, out: str, snapshot: _dt.date | None = None
+    spark: SparkSession,
+    pages: DataFrame,
+    out: str,
+    snapshot: _dt.date | None = None,
+    downloads: DataFrame | None = None,
 ) -> DataFrame:
     """Turn a crawl's pages into a new snapshot of the six tables; return its overviews.
 
     Pages are parsed once; the parsed rows are written and read back so all six
     tables come from one parse. Pages that fail to parse are written to a
-    quarantine table with the error. The snapshot folder is replaced on rerun.
+    quarantine table with the error. `downloads` (url, path) names where documents
+    were stored. The snapshot folder is replaced on rerun.
     """
     if snapshot is None:
         snapshot = pages.agg(F.min(F.to_date("fetched_at"))).first()[0]
@@ -309,14 +322,10 @@ def ingest_court_pages(
     parsed_path = f"{run}/parsed/snapshot_date={snapshot.isoformat()}"
     ex.distinct_pages(pg.parse_pages(pages)).write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    checks = ex.page_parse_errors(pg.spread(pages.select("page_ord", "kind", "case_code", "html")))
-    errors = (
-        parsed.select("page_ord", "kind", "case_code", "error")
-        .join(checks.select("page_ord", "reason"), "page_ord", "left")
-        .where(F.col("reason").isNotNull() | F.col("error").isNotNull())
-    )
+    errors = parsed.where(F.col("reason").isNotNull() | F.col("error").isNotNull())
+    errors = errors.select("page_ord", "kind", "case_code", "error", "reason")
     errors.write.mode("overwrite").parquet(f"{run}/quarantine/snapshot_date={snapshot.isoformat()}")
-    tables = pages_to_tables(parsed)
+    tables = pages_to_tables(parsed, downloads)
     store = f"{run}/store"
     sinks.write_snapshot(tables, store, snapshot)
     stored = sinks.read_store(spark, store, "case_overviews").where(F.col("snapshot_date") == F.lit(snapshot))

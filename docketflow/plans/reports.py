@@ -114,9 +114,13 @@ def weekly_judgments(
     return rows.groupBy("location", "week", "case_type").agg(F.count(F.lit(1)).alias("n"))
 
 
+# Column of the weekly report for judgments whose type is missing.
+NO_TYPE = "NA"
+
+
 def judgment_labels(counts: DataFrame) -> list[str]:
     """Distinct judgment types of a weekly count table, sorted (a short list)."""
-    rows = counts.where(F.col("case_type").isNotNull()).select("case_type").distinct().collect()
+    rows = counts.select(F.coalesce("case_type", F.lit(NO_TYPE))).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
@@ -124,13 +128,13 @@ def weekly_pivot(counts: DataFrame, labels: Sequence[str] | None = None) -> Data
     """One row per court and week, one count column per judgment type sorted by label.
 
     Absent cells stay NULL. Give `labels` to fix the columns; otherwise they are
-    read from the data. A NULL type is dropped from the columns.
+    read from the data. Judgments without a type have the column `NA`.
     """
     if labels is None:
         labels = judgment_labels(counts)
     labels = sorted(labels)
     return (
-        counts.where(F.col("case_type").isNotNull())
+        counts.withColumn("case_type", F.coalesce("case_type", F.lit(NO_TYPE)))
         .groupBy("location", "week")
         .pivot("case_type", list(labels))
         .agg(F.sum("n"))

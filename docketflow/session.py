@@ -32,7 +32,7 @@ def build_session(master: str | None = None, app: str = "docketflow", **conf: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private one is set only when none is."""
+    """The cluster's shared checkpoint folder; only a local session may do without one and gets a private folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -41,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="docketflow-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

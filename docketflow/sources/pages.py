@@ -30,7 +30,7 @@ VOID_TAGS = frozenset({"br", "img", "hr", "input", "meta", "link", "area", "base
 
 _STR_ARRAY = "ARRAY<STRING>"
 PARSED_DDL = (
-    "page_ord BIGINT, kind STRING, url STRING, location STRING, case_code STRING, error STRING, "
+    "page_ord BIGINT, kind STRING, url STRING, location STRING, case_code STRING, error STRING, reason STRING, "
     f"listing ARRAY<STRUCT<row_pos: INT, hrefs: {_STR_ARRAY}, link_texts: {_STR_ARRAY}, c2: {_STR_ARRAY}, "
     f"c3d1: {_STR_ARRAY}, c4d1: {_STR_ARRAY}, c4d2: {_STR_ARRAY}>>, "
     f"related_titles {_STR_ARRAY}, "
@@ -275,8 +275,8 @@ def _parties(root: _El, table_no: int) -> list[dict]:
                         "side": side,
                         "name": _string(th2[0]) if th2 else "",
                         "addr": _texts(next_tds),
-                        "removed": _texts([n for n in nobrs if "Removed" in (_first(_texts([n])) or "")]),
-                        "etal": _texts([n for n in nobrs if "Et Al" in (_first(_texts([n])) or "")]),
+                        "removed": _texts([n for n in nobrs if "Removed" in _string(n)]),
+                        "etal": _texts([n for n in nobrs if "Et Al" in _string(n)]),
                         "law_b": _texts(_path(td3, "b")),
                         "law_after": [t for td in td3 for t in _following_texts(td, "table")],
                         "law_i": _texts(_path(td3, "i")),
@@ -333,7 +333,7 @@ def _events(root: _El) -> list[dict]:
                     "title_ab": _first(_texts(_path(td3, "a", "b"))),
                     "label": _first(_texts(_path(label_tables, "th"))),
                     "label_values": _texts(_path(label_tables, "td")),
-                    "created": _texts([d for d in _path(td3, "div") if "Created:" in (_first(_texts([d])) or "")]),
+                    "created": _texts([d for d in _path(td3, "div") if any("Created:" in t for t in _texts([d]))]),
                     "status_div": _first(_texts(_path(td3, ("div", 1), "i"))),
                     "status_tbl": _first(_texts(_path(td3, "table", "tr", "th", "i"))),
                     "status_tbl_all": _texts(_path(td3, "table", "tr", "th", "i")),
@@ -348,9 +348,19 @@ def _events(root: _El) -> list[dict]:
     return out
 
 
+def incomplete(kind: str | None, html: str | None) -> str | None:
+    """Why a page is not whole: empty, truncated (no closing html tag), or without the tables of its kind."""
+    if html is None or not html.strip():
+        return "empty"
+    lower = html.lower()
+    if "</html>" not in lower:
+        return "truncated"
+    return "no_table" if kind in ("listing", "detail") and "<table" not in lower else None
+
+
 def parse_page(kind: str | None, html: str | None) -> dict:
     """Raw text nodes of one page, by record kind; failures go to `error`."""
-    out = {"error": None, "listing": [], "related_titles": [], "parties": [], "judgments": [], "events": [],
+    out = {"error": None, "reason": incomplete(kind, html), "listing": [], "related_titles": [], "parties": [], "judgments": [], "events": [],
            "docket_links": [], "index_links": []}
     if html is None or not html.strip():
         out["error"] = "empty page"
@@ -370,7 +380,7 @@ def parse_page(kind: str | None, html: str | None) -> dict:
             ]
         if kind in (None, "documents"):
             cells = _path(_desc(root, "table"), "tr", "td")
-            out["index_links"] = [{"href": a.attrs.get("href"), "text": _first(_texts([a]))} for a in _path(cells, "a")]
+            out["index_links"] = [{"href": a.attrs.get("href"), "text": _string(a) or None} for a in _path(cells, "a")]
     except Exception as exc:  # a malformed page is quarantined, never fatal
         out["error"] = f"{type(exc).__name__}: {exc}"
     return out

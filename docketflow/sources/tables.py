@@ -9,7 +9,6 @@ columns so Parquet statistics, or the partition layout, prune what is scanned.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,15 @@ from docketflow import schemas
 
 
 def table_path(root: str, table: str) -> str:
-    """Location of a table in a store; `<table>.parquet` wins over a bare folder."""
+    """Location of a table in a store; a folder `<table>`, as stores are written, comes after `<table>.parquet`.
+
+    The active session's file systems are asked, so any path that Spark reads will do.
+    """
     root = root.rstrip("/")
     candidate = f"{root}/{table}.parquet"
-    if "://" in root or os.path.exists(candidate):
+    spark = SparkSession.active()
+    path = spark._jvm.org.apache.hadoop.fs.Path(candidate)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return candidate
     return f"{root}/{table}"
 
@@ -101,13 +105,17 @@ def union_filing_years(
     root: str,
     table: str,
     snapshot: _dt.date | None = None,
-    years: Sequence[int] = (2020, 2021, 2022),
+    years: Sequence[int] | None = (2020, 2021, 2022),
 ) -> DataFrame:
     """Stack the yearly stores of one table, tagged with `source_ord`.
 
     `source_ord` is the 1-based position of the row's filing year in `years`, so
-    later steps can keep the stacking order. Rows are not de-duplicated.
+    later steps can keep the stacking order. Without `years`, every filing year of
+    the table is stacked and the year itself is the order. Rows are not de-duplicated.
     """
+    if years is None:
+        every = read_table(spark, root, table, snapshot).withColumn("source_ord", F.col("filing_year"))
+        return every.select("source_ord", *schemas.record_columns(table), "filing_year")
     years = [int(y) for y in years]
     df = read_table(spark, root, table, snapshot, years)
     ord_expr = F.lit(None).cast("int")

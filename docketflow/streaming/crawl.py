@@ -31,7 +31,8 @@ from docketflow.functions.dates import parse_date
 from docketflow.operators import extract as ex
 from docketflow.sources import pages as pg
 
-LATENESS = "3 hours"
+# Pages of the crawl arrive up to three hours late; redeliveries are remembered for longer.
+LATENESS = "6 hours"
 
 
 def page_stream(
@@ -43,8 +44,11 @@ def page_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(folder)
     )
-    if not dedupe:
-        return stream
+    return without_redeliveries(stream, lateness) if dedupe else stream
+
+
+def without_redeliveries(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each page once; give it only the columns still needed, as whole rows are shuffled."""
     return stream.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(["page_ord"])
 
 
@@ -68,7 +72,7 @@ def _start(stream: DataFrame, target: str, checkpoint: str, fn, name: str, once:
 
 def _listing_rows(batch: DataFrame) -> DataFrame:
     """Listing rows of a batch of pages, reduced to the first listing per case in the batch."""
-    parsed = pg.parse_pages(batch.where(F.col("kind") == "listing"))
+    parsed = ex.whole_pages(pg.parse_pages(batch))
     rows = ex.extract_case_overviews(parsed).where(F.col("case_code").isNotNull() & (F.col("case_code") != ""))
     rest = [c for c in ex.OVERVIEW_COLUMNS if c != "case_code"]
     return rows.groupBy("case_code").agg(F.min(F.struct("page_ord", "row_pos", *rest)).alias("w"))
@@ -77,9 +81,12 @@ def _listing_rows(batch: DataFrame) -> DataFrame:
 def start_overview_ingest(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, once: bool = True
 ) -> StreamingQuery:
-    """Stream listing pages into per-batch overview candidates (first listing per case)."""
-    return _start(page_stream(spark, source, files_per_trigger), target, checkpoint, _listing_rows,
-                  "overview_ingest", once)
+    """Stream listing pages into per-batch overview candidates (first listing per case).
+
+    The minimum per case absorbs redelivered pages, so no page is dropped for being late.
+    """
+    pages = page_stream(spark, source, files_per_trigger, dedupe=False).where(F.col("kind") == "listing")
+    return _start(pages, target, checkpoint, _listing_rows, "overview_ingest", once)
 
 
 def read_overviews(spark: SparkSession, target: str) -> DataFrame:
@@ -142,7 +149,7 @@ def read_filings_by_window(spark: SparkSession, target: str) -> DataFrame:
 def _hourly(batch: DataFrame) -> DataFrame:
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
     return batch.groupBy(hour.alias("hour"), "kind").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum(F.octet_length("html")).cast("bigint").alias("bytes")
+        F.count(F.lit(1)).alias("pages"), F.sum("bytes").cast("bigint").alias("bytes")
     )
 
 
@@ -150,7 +157,10 @@ def start_crawl_progress(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, once: bool = True
 ) -> StreamingQuery:
     """Pages and bytes per kind and fetch hour (UTC), redeliveries counted once."""
-    stream = page_stream(spark, source, files_per_trigger).select("fetched_at", "kind", "html")
+    stream = page_stream(spark, source, files_per_trigger, dedupe=False)
+    stream = without_redeliveries(
+        stream.select("page_ord", "fetched_at", "kind", F.octet_length("html").alias("bytes"))
+    )
     return _start(stream, target, checkpoint, _hourly, "crawl_progress", once)
 
 
