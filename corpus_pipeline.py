@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with `token_ids`, their number, and the text as decoded from them."""
     vocabulary = byte_pairs.Vocabulary.load(byte_pairs.vocabulary_path())
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+    decoded = byte_pairs.encode_and_decode(docs, vocabulary)
     return decoded.withColumn("n_tokens", F.expr("cast(octet_length(token_ids) div 4 as long)"))
 
 

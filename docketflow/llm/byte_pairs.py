@@ -26,7 +26,7 @@ from docketflow.llm.texts import add_columns
 # The published split pattern of the vocabulary.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_RANK = np.iinfo(np.int64).max
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 1_500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -179,3 +179,14 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text:
     """`df` with the column `text`: what the token ids in column `ids` spell; null ids give an empty text."""
     make = lambda column: [pa.array(vocabulary.decode(column.fill_null(b"").to_pylist()), pa.string())]
     return add_columns(df, ids, [(text, T.StringType())], make, None, 2 * SLICE_BYTES)
+
+
+def encode_and_decode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """`encode` and `decode` in one pass: `df` with `ids`, and with the text as these ids spell it."""
+
+    def make(column: pa.Array) -> list:
+        encoded = vocabulary.encode(column.fill_null("").to_pylist())
+        return [pa.array(encoded, pa.binary()), pa.array(vocabulary.decode(encoded), pa.string())]
+
+    rest = [c for c in df.columns if c != text]
+    return add_columns(df, text, [(ids, T.BinaryType()), (text, T.StringType())], make, rest, SLICE_BYTES)

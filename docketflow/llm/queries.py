@@ -54,8 +54,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of tokens, and digests of the token ids and of the text decoded from them."""
     vocabulary = byte_pairs.Vocabulary.load(byte_pairs.vocabulary_path())
-    encoded = byte_pairs.encode(read_corpus(spark, folder).select("doc_id", "text"), vocabulary)
-    decoded = byte_pairs.decode(encoded, vocabulary)
+    decoded = byte_pairs.encode_and_decode(read_corpus(spark, folder).select("doc_id", "text"), vocabulary)
     return decoded.select(
         "doc_id",
         F.expr("cast(octet_length(token_ids) div 4 as long)").alias("n_tokens"),

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from docketflow.session import ship_package
 
 # Texts are handled in slices of about this many bytes, which bounds a worker's memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

@@ -66,6 +66,7 @@ def test_encoding_and_decoding_is_a_round_trip_in_spark(spark, vocabulary):
     docs = documents(spark, ODD, "'kept' AS token_ids")
     back = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
     assert [r.text for r in back] == [t or "" for t in ODD]
+    assert byte_pairs.encode_and_decode(docs, vocabulary).orderBy("doc_id").select(*back[0].__fields__).collect() == back
 
 
 PATTERNS = {
