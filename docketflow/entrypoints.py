@@ -316,6 +316,29 @@ def approx_median_days_to_judgment(spark: SparkSession, root: str) -> DataFrame:
     return rp.approx_days_quantiles(days_to_judgment(spark, root))
 
 
+def upcoming_court_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Court dates still ahead of the latest snapshot, with tenants and whether they have a lawyer."""
+    snapshot = tb.latest_snapshot(spark, root)
+    t = tb.read_case_tables(spark, root, snapshot, ("case_overviews", "case_parties", "lawyers", "case_events"))
+    return rp.upcoming_court_dates(t["case_events"], ff.base_flat_file(t), snapshot).select(
+        "case_code", "court_date", "time", "title", "officer", "location", "defendant_names", "defendant_addr",
+        "tenant_has_lawyer",
+    )
+
+
+def lawyer_caseloads(spark: SparkSession, root: str) -> DataFrame:
+    """Per lawyer and side, cases since 2022, courts and eviction judgments."""
+    t = _latest(spark, root, *schemas.MERGED_TABLES)
+    return rp.lawyer_caseloads(ff.flat_file(t), t["case_parties"], t["lawyers"])
+
+
+def monthly_search_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per court and month of 2020-2022, cases stored and cases the crawl listed, failed searches included."""
+    listed = ex.extract_case_overviews(ex.whole_pages(_parsed(spark, root, "listing", once=False)))
+    crawled = jb.stage(spark, {"listed": ex.dedupe_case_overviews(listed)}, output_dir(spark, "search_coverage"))["listed"]
+    return rp.monthly_search_coverage(_latest(spark, root, "case_overviews")["case_overviews"], crawled)
+
+
 # Snapshots
 
 
@@ -428,6 +451,11 @@ def extract_judgments(spark: SparkSession, root: str) -> DataFrame:
     return ex.extract_judgments(_parsed(spark, root, "detail"))
 
 
+def judgment_heading_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per court and judgment type, how many judgments the narrower heading rule of 2018 finds."""
+    return ex.judgment_heading_gap(_parsed(spark, root, "detail"))
+
+
 def extract_case_events(spark: SparkSession, root: str) -> DataFrame:
     """Docket events of each case page with every field of the event table."""
     return ex.extract_case_events(_parsed(spark, root, "detail"))
@@ -551,6 +579,11 @@ def ingest_court_pages(spark: SparkSession, root: str) -> DataFrame:
     return jb.ingest_court_pages(spark, _pages(spark, root), output_dir(spark, "crawl"))
 
 
+def crawl_to_flat_file(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run: crawl pages to a snapshot, missed cases carried over, flat file and reports written."""
+    return jb.crawl_to_flat_file(spark, root, _pages(spark, root), output_dir(spark, "crawl_analysis"))
+
+
 # Building blocks of the jobs above, runnable on their own
 
 

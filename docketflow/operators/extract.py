@@ -176,6 +176,18 @@ def extract_judgments(parsed: DataFrame) -> DataFrame:
     )
 
 
+def judgment_heading_gap(parsed: DataFrame) -> DataFrame:
+    """Per court and judgment type: judgments found, and those whose heading is plain bold text.
+
+    The crawl of 2018 looked for bold headings only and missed those inside a link, so
+    its figures compare with `found_2018`, not with `judgments`.
+    """
+    rows = of_kind(parsed, "detail").select("location", F.explode("judgments").alias("j"))
+    return rows.groupBy("location", F.col("j.heading").alias("case_type")).agg(
+        F.count(F.lit(1)).alias("judgments"), F.count(F.when(F.col("j.bold_heading"), 1)).alias("found_2018")
+    )
+
+
 def _event_rows(parsed: DataFrame) -> DataFrame:
     d = of_kind(parsed, "detail").select("page_ord", "case_code", F.posexplode("events").alias("pos", "e"))
     return d.withColumn("pos", (F.col("pos") + 1).cast("int"))

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow import schemas
+from docketflow import rules, schemas
 from docketflow.functions.dates import parse_date
 from docketflow.operators import extract as ex
 from docketflow.operators.positions import number_within
@@ -205,12 +205,18 @@ def weekly_flat_file_refresh(
     the result, so it is computed only once.
     """
     merged, cur = merge_snapshots(spark, root, current, previous)
-    run = f"{out.rstrip('/')}/{cur.isoformat()}"
+    demographics = tb.read_dimension(spark, root, "demographics")
+    return write_analysis(spark, merged, demographics, f"{out.rstrip('/')}/{cur.isoformat()}", location)
+
+
+def write_analysis(
+    spark: SparkSession, merged: Mapping[str, DataFrame], demographics: DataFrame, run: str, location: str
+) -> DataFrame:
+    """Write merged tables, flat file and the two reports under the folder `run`; return the flat file."""
     merged = stage(spark, merged, f"{run}/merged")
     flat = ff.flat_file(merged)
     sinks.export_parquet(flat, f"{run}/typed/flat_file")
     flat = spark.read.parquet(f"{run}/typed/flat_file")
-    demographics = tb.read_dimension(spark, root, "demographics")
     weekly = rp.weekly_pivot(rp.weekly_judgments(merged["judgments"], merged["case_overviews"], location))
     outputs = {f"csv/{t}": df.drop("source_rank") for t, df in merged.items()}
     outputs["csv/flat_file"] = flat
@@ -330,3 +336,24 @@ def ingest_court_pages(
     sinks.write_snapshot(tables, store, snapshot)
     stored = sinks.read_store(spark, store, "case_overviews").where(F.col("snapshot_date") == F.lit(snapshot))
     return stored.select(*ex.OVERVIEW_COLUMNS)
+
+
+def crawl_to_flat_file(
+    spark: SparkSession, root: str, pages: DataFrame, out: str, location: str = rules.WEEKLY_REPORT_LOCATION
+) -> DataFrame:
+    """From a crawl's pages to the flat file and reports, in one run.
+
+    The pages become a snapshot of their own; cases the crawl missed are carried over
+    from the latest snapshot stored under `root`. Detail pages without a case code
+    belong to no case and are left out. A rerun over the same pages replaces its output.
+    """
+    usable = pages.where((F.col("kind") != "detail") | F.col("case_code").isNotNull())
+    crawled = pages.agg(F.min(F.to_date("fetched_at"))).first()[0] or tb.latest_snapshot(spark, root)
+    downloads = tb.read_table(spark, root, "files").select("url", "path").where("path IS NOT NULL").distinct()
+    ingest_court_pages(spark, usable, out, crawled, downloads)
+    merged = {}
+    for name, previous in tb.read_case_tables(spark, root, tables=schemas.MERGED_TABLES).items():
+        current = sinks.read_store(spark, f"{out.rstrip('/')}/store", name).where(F.col("snapshot_date") == F.lit(crawled))
+        merged[name] = sn.carry_forward_ranked(current.select(*previous.columns), previous)
+    demographics = tb.read_dimension(spark, root, "demographics")
+    return write_analysis(spark, merged, demographics, f"{out.rstrip('/')}/{crawled.isoformat()}", location)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow import rules
-from docketflow.functions.dates import parse_date, week_start
+from docketflow.functions.dates import month_start, parse_date, week_start
 from docketflow.functions.text import squeeze_spaces, trim_unicode
+from docketflow.operators import parties as pt
 
 COUNTY_COUNTS = [
     "Filings", "Dismissals", "Judgments to Evict", "Open Cases", "Landlord has Lawyer", "Tenant has Lawyer",
@@ -380,3 +381,73 @@ def default_judgment_share(flat: DataFrame) -> DataFrame:
         _count_if(F.col("Default") == 1).alias("after_default"),
     )
     return counts.withColumn("default_share", F.col("after_default") / F.col("evictions"))
+
+
+def upcoming_court_dates(events: DataFrame, base: DataFrame, since: _dt.date) -> DataFrame:
+    """Court dates on or after `since` that are not canceled, with the case's court and tenants.
+
+    `base` is the base flat file. Repeated docket rows are dropped before the join, so a
+    case stored twice shows each date once. A case that is not in `base` keeps its dates.
+    """
+    standing = ~F.col("canceled").eqNullSafe("CANCELED") & ~F.col("status").eqNullSafe("CANCELED")
+    # The stored time can run on into an officer clause; the hour ends at the first bracket.
+    hour = F.substring_index("time", ")", 1).alias("time")
+    dates = (
+        events.where(F.col("time").isNotNull() & standing & (parse_date("date") >= F.lit(since)))
+        .select("case_code", parse_date("date").alias("court_date"), hour, "title", "officer")
+        .distinct()
+    )
+    cases = base.select("case_code", "location", "defendant_names", "defendant_addr", "tenant_has_lawyer")
+    return dates.join(cases, "case_code", "left")
+
+
+def lawyer_caseloads(
+    flat: DataFrame, parties: DataFrame, lawyers: DataFrame, since: _dt.date = rules.REPORT_SINCE
+) -> DataFrame:
+    """Per lawyer and side: cases filed since a start date, their courts, and eviction judgments.
+
+    A case counts once per lawyer and side, however often it names the lawyer.
+    """
+    sides = F.col("party_side").isin(rules.PLAINTIFF, rules.DEFENDANT)
+    named = pt.lawyers_by_party(parties, lawyers).where(sides & F.col("lawyer_name").isNotNull())
+    named = named.select("lawyer_name", "party_side", "case_code").distinct()
+    cases = flat.where(F.col("date") >= F.lit(since)).select("case_code", "location", "Judgment_General")
+    return (
+        named.join(cases, "case_code")
+        .groupBy("lawyer_name", "party_side")
+        .agg(
+            F.count_distinct("case_code").alias("cases"),
+            F.count_distinct("location").alias("courts"),
+            F.count_distinct(F.when(F.col("Judgment_General") == 1, F.col("case_code"))).alias("evictions"),
+        )
+    )
+
+
+def monthly_search_coverage(
+    stored: DataFrame, crawled: DataFrame, years: Sequence[int] = (2020, 2021, 2022)
+) -> DataFrame:
+    """Per court and calendar month: cases stored, cases crawled, and those only one side has.
+
+    `missed` cases are stored but listed nowhere in the crawl; `added` ones the other way
+    round. Every court has every month, so a search that failed shows as a row of zeros.
+    """
+
+    def per_month(rows: DataFrame, others: DataFrame, total: str, alone: str) -> DataFrame:
+        month = month_start(parse_date("date")).alias("window_start")
+        known = others.select("case_code").distinct().withColumn("_known", F.lit(True))
+        cases = rows.select("location", month, "case_code").distinct().join(known, "case_code", "left")
+        return cases.groupBy("location", "window_start").agg(
+            F.count(F.lit(1)).alias(total), _count_if(F.col("_known").isNull()).alias(alone)
+        )
+
+    months = F.array(*[F.lit(_dt.date(int(y), m, 1)) for y in years for m in range(1, 13)])
+    courts = stored.select("location").unionByName(crawled.select("location")).where("location IS NOT NULL").distinct()
+    grid = courts.select("location", F.explode(months).alias("window_start"))
+    counts = grid.join(per_month(stored, crawled, "stored", "missed"), ["location", "window_start"], "left")
+    counts = counts.join(per_month(crawled, stored, "crawled", "added"), ["location", "window_start"], "left")
+    return counts.select(
+        "location",
+        "window_start",
+        F.last_day("window_start").alias("window_end"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("stored", "crawled", "missed", "added")],
+    )

@@ -37,7 +37,7 @@ PARSED_DDL = (
     f"parties ARRAY<STRUCT<page_pos: BIGINT, side: STRING, name: STRING, addr: {_STR_ARRAY}, removed: {_STR_ARRAY}, "
     f"etal: {_STR_ARRAY}, law_b: {_STR_ARRAY}, law_after: {_STR_ARRAY}, law_i: {_STR_ARRAY}, s_b: {_STR_ARRAY}, "
     f"s_after: {_STR_ARRAY}, s_i: {_STR_ARRAY}, lawyer_row: BOOLEAN>>, "
-    f"judgments ARRAY<STRUCT<heading: STRING, th: {_STR_ARRAY}, party: {_STR_ARRAY}, dec1: STRING, dec2: STRING, "
+    f"judgments ARRAY<STRUCT<heading: STRING, bold_heading: BOOLEAN, th: {_STR_ARRAY}, party: {_STR_ARRAY}, dec1: STRING, dec2: STRING, "
     "dec3: STRING>>, "
     f"events ARRAY<STRUCT<th1: {_STR_ARRAY}, title_b: STRING, title_ba: STRING, title_ab: STRING, label: STRING, "
     f"label_values: {_STR_ARRAY}, created: {_STR_ARRAY}, status_div: STRING, status_tbl: STRING, "
@@ -304,6 +304,7 @@ def _judgments(root: _El, table_no: int) -> list[dict]:
             out.append(
                 {
                     "heading": _first(nodes),
+                    "bold_heading": "Judgment -" in (_first(_texts(_kids(td3[0], "b"))) or ""),
                     "th": _texts(_kids(tr, "th")),
                     "party": _texts(_path(inner, "nobr")),
                     "dec1": _first(_texts(inner)),

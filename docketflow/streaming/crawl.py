@@ -1,7 +1,7 @@
 """Structured Streaming over the crawl's page stream.
 
 Pages arrive as files in fetch order; a page can be redelivered (same
-`page_ord`) and can arrive late relative to its neighbours. All three streams
+`page_ord`) and can arrive late relative to its neighbours. All streams
 share one shape:
 
 * the source is a Parquet folder read with the declared page schema;
@@ -103,6 +103,41 @@ def compact_overviews(spark: SparkSession, target: str, snapshot_table: str) ->
     return spark.read.parquet(snapshot_table)
 
 
+# Alerts on new and changed cases
+
+
+def start_case_alerts(
+    spark: SparkSession, stored: DataFrame, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, once: bool = True
+) -> StreamingQuery:
+    """Compare each batch's listed cases with the stored overviews: `change` is new, status, or NULL if none.
+
+    A case stored under several filing years is compared with the latest. Unchanged
+    cases are logged too, since an earlier listing of a case can arrive after a later one.
+    """
+    known = stored.groupBy("case_code").agg(F.max(F.struct("filing_year", "status")).alias("old"))
+
+    def compared(batch: DataFrame) -> DataFrame:
+        change = F.when(F.col("old").isNull(), "new").when(~F.col("old.status").eqNullSafe(F.col("w.status")), "status")
+        rows = _listing_rows(batch).join(known, "case_code", "left")
+        return rows.select("case_code", "w", change.alias("change"), F.col("old.status").alias("old_status"))
+
+    pages = page_stream(spark, source, files_per_trigger, dedupe=False).where(F.col("kind") == "listing")
+    return _start(pages, target, checkpoint, compared, "case_alerts", once)
+
+
+def read_case_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts so far, one per new or changed case, by the case's first listing."""
+    first = spark.read.parquet(target).groupBy("case_code").agg(F.min(F.struct("w", "change", "old_status")).alias("a"))
+    return first.where("a.change IS NOT NULL").select(
+        "case_code",
+        F.col("a.change").alias("change"),
+        F.col("a.w.location").alias("location"),
+        parse_date("a.w.date").alias("filed"),
+        F.col("a.old_status").alias("old_status"),
+        F.col("a.w.status").alias("new_status"),
+    )
+
+
 # Filings per court and 15-day window
 
 
