@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ CUTS = 1024
 GROUP_DOCUMENTS = 10_000
 LEVELS = 5
 SHARDS = 64
+# A partition of the mixed corpus has about this many words at most.
+PARTITION_WORDS = 100_000_000
 SEED = 20
 
 
@@ -64,6 +66,11 @@ def split_blocks(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_blocks(left, half, rng), split_blocks(blocks - left, shards - half, rng)])
 
 
+def _fraction(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 to below 1."""
+    return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))
+
+
 def _word_counts(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
     def make(column) -> list:
         texts = Texts.of(column)
@@ -153,7 +160,7 @@ def mix_plan(
     counts per source and block (BLOCKS plus the number of sources), never documents.
     """
     spark = docs.sparkSession
-    place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    place = _fraction(F.xxhash64(F.col("doc_id"), F.lit(seed)))
     rows = stage(_word_counts(docs, key, source, text).withColumn("place", place), "mix-sizes")
     sizes = {r[0]: r[1] for r in rows.groupBy("source").agg(F.sum("size")).collect()}
     targets = source_targets(sizes, weights)
@@ -209,12 +216,19 @@ def _join_source(rows: DataFrame, facts: list[tuple], fields: str) -> DataFrame:
 def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
     """The mixed corpus: the rows of `docs`, repeated or left out by `mix_plan`, in training order.
 
-    Rows of one shard stand together, shuffled within it. Columns are those of `docs`.
+    Rows of one shard stand together, shuffled within it. A shard covers as many
+    partitions as its words need, so no task grows with the corpus. Columns are
+    those of `docs`.
     """
-    plan = mix_plan(docs, key, source, text, **options).where("copies > 0")
+    shards, seed = options.get("shards", SHARDS), options.get("seed", SEED)
+    plan = stage(mix_plan(docs, key, source, text, **options).where("copies > 0"), "mix-plan")
+    words = plan.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-words // PARTITION_WORDS))
     # Rows that repeat a key share one decision.
     plan = plan.groupBy(F.col("doc_id").alias("_key"), F.col("source").alias("_source")).agg(F.max("shards").alias("_shards"))
     same = docs[key].eqNullSafe(plan["_key"]) & docs[source].eqNullSafe(plan["_source"])
     rows = docs.join(plan, same).select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
-    order = F.xxhash64(F.col(key), F.col("_copy"), F.lit(options.get("seed", SEED)))
-    return rows.repartition("_shard").sortWithinPartitions("_shard", order).select(*docs.columns)
+    # The whole part of a row's place is its shard, the rest its random position there.
+    rows = rows.withColumn("_place", F.col("_shard") + _fraction(F.xxhash64(F.col(key), F.col("_copy"), F.lit(seed))))
+    piece = F.floor(F.col("_place") * partitions / shards).cast("int")
+    return rows.repartitionById(partitions, piece).sortWithinPartitions("_place", key, "_copy").select(*docs.columns)

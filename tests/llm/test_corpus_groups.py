@@ -122,6 +122,17 @@ def test_mix_reaches_its_targets_and_repeats(spark):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def test_a_large_shard_covers_several_partitions_in_order(spark, monkeypatch):
+    rows = [(i, "w " * 50, "a") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shard = {x.doc_id: x.shards[0] for x in mixing.mix_plan(df, shards=2).collect()}
+    monkeypatch.setattr(mixing, "PARTITION_WORDS", 1000)
+    placed = mixing.mix(df, shards=2).select("doc_id", F.spark_partition_id().alias("p")).collect()
+    assert len({x.p for x in placed}) == 20
+    assert [shard[x.doc_id] for x in placed] == sorted(shard.values())
+    assert [x.doc_id for x in placed] != sorted(x.doc_id for x in placed)
+
+
 def test_shards_fit_and_split_only_where_needed(spark):
     rows = [(i, "x" * (i % 90)) for i in range(3000)] + [(9000, "y" * 5000), (9001, None)]
     found = shards.assign_shards(spark.createDataFrame(rows, DOCS), limit=2000).collect()
