@@ -216,46 +216,32 @@ def filing_windows(
     length: int = rules.WINDOW_LENGTH_DAYS,
     per_year: int = rules.WINDOWS_PER_YEAR,
 ) -> DataFrame:
-    """Filings per court and 15-day search window, empty cells included.
+    """Filings per court and search window, empty cells included.
 
-    Windows start on 1 January plus `step`*i days and last `length`+1 days, so
-    the last one of a year runs into the next and a filing can fall in two
-    windows. Each filing is mapped to its candidate windows arithmetically (an
-    equi-join key instead of a range join), counted, and then placed on the
-    court-by-window grid; the grid is courts x windows, both small.
+    Windows start on 1 January plus `step`*i days and last `length`+1 days (at most
+    a year), so they can overlap, and the last of a year can run into the next. A
+    filing counts in every window that holds its date. Its windows follow from the
+    day of the year, so counting needs no range join; the grid is courts x windows,
+    both small.
     """
     d = parse_date("date")
     filed = cases.where(F.col("location").isNotNull()).select("location", d.alias("d"))
-    spark = cases.sparkSession
-    grid_rows = [
-        (int(y), i, _dt.date(int(y), 1, 1) + _dt.timedelta(days=step * i)) for y in years for i in range(per_year)
-    ]
-    windows = spark.createDataFrame(grid_rows, "year INT, idx INT, window_start DATE").withColumn(
-        "window_end", F.date_add("window_start", length)
-    )
-    # Candidate windows of a filing: the window of its own year, and for early-January
-    # dates the last window of the previous year, whose end runs past New Year.
-    own = filed.where(F.col("d").isNotNull()).select(
-        "location",
-        F.year("d").alias("year"),
-        F.floor((F.dayofyear("d") - 1) / step).cast("int").alias("idx"),
-        "d",
-    )
-    prev = filed.where(F.col("d").isNotNull()).select(
-        "location", (F.year("d") - 1).alias("year"), F.lit(per_year - 1).alias("idx"), "d"
-    )
+    by_year = filed.select("location", "d", F.explode(F.array(F.year("d"), F.year("d") - 1)).alias("year"))
+    day = F.datediff("d", F.make_date("year", F.lit(1), F.lit(1)))
+    first = F.greatest(F.lit(0), F.ceil((day - length) / step).cast("int"))
+    last = F.least(F.lit(per_year - 1), F.floor(day / step).cast("int"))
+    in_windows = by_year.where(F.col("year").isin([int(y) for y in years]) & (first <= last))
     hits = (
-        own.unionByName(prev)
-        .join(F.broadcast(windows), ["year", "idx"])
-        .where((F.col("d") >= F.col("window_start")) & (F.col("d") <= F.col("window_end")))
-        .groupBy("location", "year", "window_start")
+        in_windows.select("location", "year", F.explode(F.sequence(first, last)).alias("idx"))
+        .groupBy("location", "year", F.expr(f"date_add(make_date(year, 1, 1), {int(step)} * idx)").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("filings"))
     )
     # The grid: every court gets the fixed list of windows through a generator.
     window_list = F.array(
         *[
-            F.struct(F.lit(y).alias("year"), F.lit(s).alias("window_start"))
-            for y, _, s in grid_rows
+            F.struct(F.lit(int(y)).alias("year"), F.lit(_dt.date(int(y), 1, 1) + _dt.timedelta(days=step * i)).alias("window_start"))
+            for y in years
+            for i in range(per_year)
         ]
     )
     cells = (

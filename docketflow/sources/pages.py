@@ -28,6 +28,8 @@ from docketflow import rules, schemas
 
 VOID_TAGS = frozenset({"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "wbr"})
 
+PARSE_PARTITIONS_CONF = "spark.docketflow.parsePartitions"
+
 _STR_ARRAY = "ARRAY<STRING>"
 PARSED_DDL = (
     "page_ord BIGINT, kind STRING, url STRING, location STRING, case_code STRING, error STRING, reason STRING, "
@@ -52,19 +54,28 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.table_schema("court_pages")).parquet(path)
 
 
-def read_pages_binary(spark: SparkSession, path: str, glob: str = "*.html") -> DataFrame:
-    """Raw HTML files as pages: `page_ord` from file order, text decoded as UTF-8.
+def read_pages_binary(
+    spark: SparkSession,
+    path: str,
+    kind: str,
+    location: str | None = None,
+    case_code: str = r"[0-9]{2}[A-Z]{2}[0-9]{7}",
+    glob: str = "*.html",
+) -> DataFrame:
+    """Saved HTML files of one kind (`listing`, `detail` or `documents`) as pages, decoded as UTF-8.
 
-    For crawls saved as one file per page; kind, location and case code are not
-    known from the file alone and stay NULL.
+    The case code is the part of the file name that matches `case_code`, NULL if none
+    does. `page_ord` is a hash of the file's path: the same in every run, and unrelated
+    to the order of the crawl.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    name = F.substring_index("path", "/", -1)
     return files.select(
-        F.monotonically_increasing_id().alias("page_ord"),
-        F.lit(None).cast("string").alias("kind"),
+        F.xxhash64("path").alias("page_ord"),
+        F.lit(kind).alias("kind"),
         F.col("path").alias("url"),
-        F.lit(None).cast("string").alias("location"),
-        F.lit(None).cast("string").alias("case_code"),
+        F.lit(location).cast("string").alias("location"),
+        F.nullif(F.regexp_extract(name, case_code, 0), F.lit("")).alias("case_code"),
         F.decode("content", "UTF-8").alias("html"),
         F.col("modificationTime").alias("fetched_at"),
     )
@@ -409,8 +420,9 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iter
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Run the parse pass: one output row per input page, with raw text nodes.
 
-    Only the columns the parser needs are sent to Python. Repeated deliveries of
-    a page (same `page_ord`) are dropped after parsing, where rows are small.
+    Only the columns the parser needs are sent to Python. Pages are parsed in the
+    partitions they are scanned in. A crawl stored as few large row groups scans as few
+    partitions; set `spark.docketflow.parsePartitions` to redistribute its pages first.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -419,21 +431,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     spark_schema = StructType.fromDDL(PARSED_DDL)
     arrow_schema = to_arrow_schema(spark_schema)
-    slim = spread(pages.select("page_ord", "kind", "url", "location", "case_code", "html"))
+    slim = pages.select("page_ord", "kind", "url", "location", "case_code", "html")
+    partitions = pages.sparkSession.conf.get(PARSE_PARTITIONS_CONF, None)
+    if partitions and not pages.isStreaming:
+        slim = slim.repartition(int(partitions))
     return slim.mapInArrow(functools.partial(_parse_batches, schema=arrow_schema), spark_schema)
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Give the parse pass at least one partition per core.
-
-    A crawl stored in few large files scans as few partitions, and parsing is
-    the costly step, so such input is redistributed round-robin first. Input
-    that already has enough partitions (any large store) is left as it is, so
-    no shuffle of page text is added at scale.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages

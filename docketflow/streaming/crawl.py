@@ -16,8 +16,8 @@ share one shape:
 
 The stored batches form an append-only log keyed by the output key; readers
 resolve it (minimum for overviews, sums for counts), which is the upsert that
-a table format with MERGE would do in place. `compact_*` rewrites the resolved
-table once the stream is done.
+a table format with MERGE would do in place. The overview log is folded every
+few batches: such a batch stores the whole table so far, and readers start there.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from docketflow.sources import pages as pg
 
 # Pages of the crawl arrive up to three hours late; redeliveries are remembered for longer.
 LATENESS = "6 hours"
+# The overview table is stored whole again after so many batches.
+FOLD_EVERY = 20
 
 
 def page_stream(
@@ -59,8 +61,8 @@ def _batch_writer(target: str, fn):
     return write
 
 
-def _start(stream: DataFrame, target: str, checkpoint: str, fn, name: str, once: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(_batch_writer(target, fn)).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, checkpoint: str, write, name: str, once: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.queryName(name)
     if once:
         writer = writer.trigger(availableNow=True)
@@ -79,22 +81,49 @@ def _listing_rows(batch: DataFrame) -> DataFrame:
 
 
 def start_overview_ingest(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, once: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    once: bool = True,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Stream listing pages into per-batch overview candidates (first listing per case).
+    """Stream listing pages into the overview table: per case, the first listing so far.
 
-    The minimum per case absorbs redelivered pages, so no page is dropped for being late.
+    A batch stores its own candidates; every `fold_every`th also takes in all earlier
+    ones. The minimum per case absorbs redelivered pages, so no page is dropped for
+    being late.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = _listing_rows(batch)
+        fold = (batch_id + 1) % fold_every == 0
+        if fold and batch_id > 0:
+            rows = _first_listings(rows.unionByName(_current_log(batch.sparkSession, target, batch_id)))
+        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}/folded={int(fold)}")
+
     pages = page_stream(spark, source, files_per_trigger, dedupe=False).where(F.col("kind") == "listing")
-    return _start(pages, target, checkpoint, _listing_rows, "overview_ingest", once)
+    return _start(pages, checkpoint, write, "overview_ingest", once)
+
+
+def _first_listings(log: DataFrame) -> DataFrame:
+    return log.groupBy("case_code").agg(F.min("w").alias("w"))
+
+
+def _current_log(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The last folded batch and all later ones; with `before`, as they were ahead of that batch."""
+    log = spark.read.parquet(target)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    folded = log.where("folded = 1").agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") >= (folded or 0)).select("case_code", "w")
 
 
 def read_overviews(spark: SparkSession, target: str) -> DataFrame:
     """The overview table so far: per case, the listing with the smallest (page_ord, row position)."""
-    log = spark.read.parquet(target)
-    first = log.groupBy("case_code").agg(F.min("w").alias("w"))
     rest = [c for c in ex.OVERVIEW_COLUMNS if c != "case_code"]
-    return first.select("case_code", *[F.col(f"w.{c}").alias(c) for c in rest])
+    return _first_listings(_current_log(spark, target)).select("case_code", *[F.col(f"w.{c}").alias(c) for c in rest])
 
 
 def compact_overviews(spark: SparkSession, target: str, snapshot_table: str) -> DataFrame:
@@ -122,7 +151,7 @@ def start_case_alerts(
         return rows.select("case_code", "w", change.alias("change"), F.col("old.status").alias("old_status"))
 
     pages = page_stream(spark, source, files_per_trigger, dedupe=False).where(F.col("kind") == "listing")
-    return _start(pages, target, checkpoint, compared, "case_alerts", once)
+    return _start(pages, checkpoint, _batch_writer(target, compared), "case_alerts", once)
 
 
 def read_case_alerts(spark: SparkSession, target: str) -> DataFrame:
@@ -170,7 +199,7 @@ def start_filings_by_window(
     listed again in a later batch adds nothing; batches write their new counts.
     """
     stream = _window_cases(page_stream(spark, source, files_per_trigger, dedupe=False))
-    return _start(stream, target, checkpoint, _window_counts, "filings_by_window", once)
+    return _start(stream, checkpoint, _batch_writer(target, _window_counts), "filings_by_window", once)
 
 
 def read_filings_by_window(spark: SparkSession, target: str) -> DataFrame:
@@ -196,7 +225,7 @@ def start_crawl_progress(
     stream = without_redeliveries(
         stream.select("page_ord", "fetched_at", "kind", F.octet_length("html").alias("bytes"))
     )
-    return _start(stream, target, checkpoint, _hourly, "crawl_progress", once)
+    return _start(stream, checkpoint, _batch_writer(target, _hourly), "crawl_progress", once)
 
 
 def read_crawl_progress(spark: SparkSession, target: str) -> DataFrame:

@@ -20,7 +20,12 @@ def spark():
     s = build_session(
         "local[8]",
         app="docketflow-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.sql.ansi.enabled": "true"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            "spark.sql.ansi.enabled": "true",
+            "spark.docketflow.parsePartitions": "8",
+        },
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():

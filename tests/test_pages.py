@@ -160,15 +160,15 @@ def test_ingest_writes_six_tables_and_replaces_on_rerun(spark, pages, scratch):
 def test_pages_from_html_files(spark, scratch):
     from pathlib import Path
 
-    folder = Path(scratch) / "pages"
-    folder.mkdir()
-    (folder / "a.html").write_text(LISTING, encoding="utf-8")
-    (folder / "b.html").write_text(DOCS, encoding="utf-8")
-    (folder / "notes.txt").write_text("not a page", encoding="utf-8")
-    pages = pg.read_pages_binary(spark, str(folder))
-    parsed = pg.parse_pages(pages).collect()
-    assert len(parsed) == 2
-    listing = next(p for p in parsed if p.url.endswith("a.html"))
-    assert [r.row_pos for r in listing.listing] == [2, 3, 4]
-    docs = next(p for p in parsed if p.url.endswith("b.html"))
-    assert [link.text for link in docs.index_links] == ["Complaint", "complaint copy", "Complaint - Amended"]
+    for name, html in {"listing/a.html": LISTING, "documents/case-22LT0000001.html": DOCS, "listing/notes.txt": "no page"}.items():
+        file = Path(scratch) / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(html, encoding="utf-8")
+    listing = pg.read_pages_binary(spark, f"{scratch}/listing", "listing", "Lane")
+    documents = pg.read_pages_binary(spark, f"{scratch}/documents", "documents")
+    tables = jobs.pages_to_tables(pg.parse_pages(listing.unionByName(documents)))
+    overviews = tables["case_overviews"].collect()
+    assert overviews and {r.location for r in overviews} == {"Lane"}
+    assert {r.case_code for r in tables["files"].collect()} == {"22LT0000001"}
+    again = pg.read_pages_binary(spark, f"{scratch}/listing", "listing").select("page_ord").collect()
+    assert again == listing.select("page_ord").collect()

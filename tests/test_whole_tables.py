@@ -54,6 +54,30 @@ def test_stream_keeps_late_pages_and_skips_truncated_ones(spark, scratch):
     assert sorted(r[0] for r in found) == ["22LT0000001", "22LT0000002"]
 
 
+def test_folded_overview_log_equals_the_unfolded_one(spark, scratch):
+    codes = ["22LT0000003", "22LT0000001", "22LT0000002", "22LT0000001", "22LT0000004"]
+    for i, code in enumerate(codes):
+        pages(spark, [(9 - i, "listing", listing(code), 0)]).write.mode("append").parquet(f"{scratch}/source")
+        for every in (2, 100):
+            folders = [f"{scratch}/out{every}", f"{scratch}/checkpoint{every}"]
+            crawl.start_overview_ingest(spark, f"{scratch}/source", *folders, fold_every=every).awaitTermination()
+    folded, plain = (sorted(map(str, crawl.read_overviews(spark, f"{scratch}/out{n}").collect())) for n in (2, 100))
+    assert folded == plain and len(folded) == 4
+    log = spark.read.parquet(f"{scratch}/out2")
+    assert {r[0] for r in log.where("folded = 1").select("batch_id").distinct().collect()} >= {1, 3}
+
+
+def test_filing_counts_in_every_overlapping_window(spark):
+    dates = ["01/01/2022", "01/20/2022", "02/03/2022", "12/31/2021", "07/04/2022", "TBD", None]
+    cases = spark.createDataFrame([("Lane", d) for d in dates], "location string, date string")
+    days = [dt.datetime.strptime(d, "%m/%d/%Y").date() for d in dates if d and d != "TBD"]
+    for step, length, per_year in ((15, 14, 25), (7, 30, 53), (10, 4, 37)):
+        found = rp.filing_windows(cases, (2021, 2022), step, length, per_year).collect()
+        assert len(found) == 2 * per_year
+        for r in found:
+            assert r.filings == sum(r.window_start <= d <= r.window_end for d in days)
+
+
 def test_weekly_report_has_a_column_for_missing_types_and_empty_cells(spark, scratch):
     week = dt.date(2022, 1, 2)
     rows = [("Lane", week, "Judgment - Money", 2), ("Lane", week + dt.timedelta(7), None, 1)]
