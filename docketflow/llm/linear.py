@@ -7,9 +7,10 @@ import numpy as np
 
 def scores(weights: np.ndarray, index: np.ndarray, value: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of value * weight over each row's features; row i owns features first[i]:first[i + 1]."""
-    total = np.zeros((len(index) + 1, weights.shape[1]))
-    np.cumsum(weights[index] * value[:, None], axis=0, out=total[1:])
-    return total[first[1:]] - total[first[:-1]]
+    rows = len(first) - 1
+    row = np.repeat(np.arange(rows, dtype=np.int32), np.diff(first))
+    # One class at a time keeps the temporary arrays small.
+    return np.stack([np.bincount(row, value * w[index], minlength=rows) for w in weights.T], axis=1)
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
@@ -30,7 +31,7 @@ def fit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights (feature, class) and intercepts, by full-batch Adam; classes count equally whatever their size."""
     weights, bias = np.zeros((n_features, n_classes)), np.zeros(n_classes)
-    row = np.repeat(np.arange(len(classes)), np.diff(first))
+    row = np.repeat(np.arange(len(classes), dtype=np.int32), np.diff(first))
     share = 1 / np.maximum(np.bincount(classes, minlength=n_classes), 1)
     share = share[classes] / share[classes].sum()
     truth = np.eye(n_classes)[classes]
