@@ -14,6 +14,10 @@ from docketflow.llm import byte_pairs, mixing, near_copies, quality, repeated_li
 from docketflow.llm.staging import read_corpus, stage
 
 
+# Documents that share this much of their shingles are copies of each other in training data.
+COPY_PERCENT = 80
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     model = quality.train(docs, read_corpus(spark, folder, "labels"))
@@ -30,7 +34,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near copies, the one of least doc_id."""
-    copies = near_copies.near_copies(docs).where("NOT kept").select("doc_id").distinct()
+    copies = near_copies.near_copies(docs, COPY_PERCENT).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -11,8 +11,9 @@ full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from docketflow.llm.texts import Texts, add_columns, mix, runs_of
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-# 20 bands of 5 coordinates miss a pair at 85 % similarity about once in 100,000 times.
-BANDS = 20
 BAND_SIZE = 5
+# Share of the pairs right at the wanted similarity that agree on no band.
+MISSED = 1e-5
 PLACES = 1 << 20
 # Members compared with each other at once are two chunks of about this many.
 CHUNK = 256
@@ -59,21 +60,27 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.searchsorted(owners[new], np.arange(texts.count + 1))
 
 
+def bands_for(percent: int) -> int:
+    """Bands needed to miss at most MISSED of the pairs with this similarity: 20 at 85 %, 29 at 80 %."""
+    agree = (percent / 100) ** BAND_SIZE
+    return 1 if agree >= 1 else math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+
 @lru_cache(maxsize=1)
-def _second_permutation() -> np.ndarray:
+def _second_permutation(bands: int) -> np.ndarray:
     order = np.random.default_rng(85).permutation(PLACES).astype(np.int32)
-    return np.concatenate([order, order[: BANDS * BAND_SIZE]])
+    return np.concatenate([order, order[: bands * BAND_SIZE]])
 
 
-def band_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, first: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each band (columns) of each text (rows); texts without shingles get zeros."""
-    order = _second_permutation()
+    order = _second_permutation(bands)
     full = np.flatnonzero(np.diff(first))
-    keys = np.zeros((len(first) - 1, BANDS), np.uint64)
+    keys = np.zeros((len(first) - 1, bands), np.uint64)
     if not len(full):
         return keys
     place = (mix(shingles ^ np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(44)).astype(np.int64)
-    for band in range(BANDS):
+    for band in range(bands):
         key = np.full(len(full), band, np.uint64)
         for k in range(band * BAND_SIZE, (band + 1) * BAND_SIZE):
             least = np.minimum.reduceat(order[k : k + PLACES].take(place), first[:-1][full])
@@ -86,7 +93,7 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64), pa.int64()))
 
 
-def _signatures(column: pa.Array) -> list:
+def _signatures(column: pa.Array, bands: int) -> list:
     """Set size, two keys that identify the set, and the band keys of each text."""
     shingles, first = shingle_sets(Texts.of(column, lower=True))
     n = np.diff(first)
@@ -95,8 +102,8 @@ def _signatures(column: pa.Array) -> list:
         total = np.zeros(len(shingles) + 1, np.uint64)
         np.cumsum(mix(shingles + np.uint64(salt)), out=total[1:])
         identity.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
-    keys = band_keys(shingles, first)
-    return [n.astype(np.int64), *identity, _lists(keys.ravel(), np.arange(len(n) + 1) * BANDS)]
+    keys = band_keys(shingles, first, bands)
+    return [n.astype(np.int64), *identity, _lists(keys.ravel(), np.arange(len(n) + 1) * bands)]
 
 
 def _sets(column: pa.Array) -> list:
@@ -181,7 +188,8 @@ def near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str = "doc
     """
     fields = [("n_shingles", T.LongType()), ("s1", T.LongType()), ("s2", T.LongType()), ("bands", T.ArrayType(T.LongType()))]
     source = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    signed = stage(add_columns(source, "text", fields, _signatures, ["doc_id"]), "copies-signed")
+    make = partial(_signatures, bands=bands_for(percent))
+    signed = stage(add_columns(source, "text", fields, make, ["doc_id"]), "copies-signed")
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Documents with equal sets are one member from here on: the one of least doc_id.
     same = usable.groupBy("n_shingles", "s1", "s2").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"))

@@ -173,6 +173,17 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_pipeline_drops_copies_from_eighty_percent_on(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles, of which the second text shares 90 of 110 in all: 82 %.
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:94], *(f"x{i}" for i in range(10))])), (3, "something else")]
+    kept = dict(corpus_pipeline.STAGES)["near-copy dedup"](spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert [near_copies.bands_for(p) for p in (100, 85, 80)] == [1, 20, 29]
+
+
 def test_pipeline_keeps_one_of_each_copy(spark, sf001):
     import corpus_pipeline
 
