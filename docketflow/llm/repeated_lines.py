@@ -26,6 +26,8 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
     words = F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]++"))
     lines = lines.select("doc", "version", "pos", F.xxhash64("line").alias("h"), words.alias("words")).where("words > 0")
+    # Rows that repeat a key and its text are one document, so each of its lines counts once.
+    lines = lines.repartition("doc", "version").dropDuplicates(["doc", "version", "pos"])
     before = Window.partitionBy("doc", "version").orderBy("pos")
     return lines.withColumn("until", F.sum("words").over(before)).withColumn("since", F.col("until") - F.col("words"))
 

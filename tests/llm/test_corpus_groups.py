@@ -96,6 +96,15 @@ def test_repeated_lines_equal_a_plain_scan(spark):
         assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == plain_line_dedup(rows, least)
 
 
+def test_a_row_stored_twice_counts_as_one_document(spark):
+    passage = "\n".join(" ".join(f"{p}{i}" for i in range(30)) for p in "ab")
+    rows = [(1, passage), (1, passage), (2, "own line\n" + passage), (3, "c " * 30), (3, "c " * 30), (4, "c " * 30)]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in got) == [
+        (1, passage, 0), (1, passage, 0), (2, "own line", 2), (3, "c " * 30, 0), (3, "c " * 30, 0), (4, "c " * 30, 0)
+    ]
+
+
 def test_targets_are_capped_and_shared_again():
     assert mixing.source_targets({"a": 10, "b": 100, None: 10}) == {"a": 30.0, "b": 60.0, None: 30.0}
     assert mixing.source_targets({}) == {}
