@@ -27,11 +27,11 @@ PROJECTIONS = 6
 BLOCK = 4000
 # Neighbours by incoming edges that take part in a round, as many on average at most.
 INCOMING = 24
-ROUNDS = 3
-# Vectors a search keeps in view, and those whose edges it follows in one step.
-BEAM = 192
-STEP = 40
-STEPS = 4
+# The graph is done when a round replaces at most this share of its edges.
+SETTLED = 0.01
+# Vectors a search keeps in view at first. The beam doubles until that replaces at most this share of the results.
+BEAM = 128
+STEADY = 0.05
 _LISTS = "other array<long>, score array<float>"
 
 
@@ -195,22 +195,39 @@ def _improved(graph: DataFrame, nodes: DataFrame, width: int, turn: int) -> Data
     return stage(_merged(found, NEIGHBOURS), "neighbours")
 
 
-def neighbour_graph(nodes: DataFrame, width: int, rounds: int = ROUNDS) -> DataFrame:
-    """Each vector's best partners: id, other and score, best first."""
-    graph = _first_graph(nodes, width)
-    for turn in range(rounds):
-        graph = _improved(graph, nodes, width, turn)
+def _replaced(graph: DataFrame, before: DataFrame) -> float:
+    """Share of the edges of `graph` that `before` does not have."""
+    both = graph.select("id", "other").join(before.select("id", F.col("other").alias("old")), "id", "left")
+    new = F.size(F.array_except("other", F.coalesce("old", F.array().cast("array<long>"))))
+    fresh, total = both.agg(F.sum(new), F.sum(F.size("other"))).first()
+    return fresh / total if total else 0.0
+
+
+def neighbour_graph(nodes: DataFrame, width: int, settled: float = SETTLED) -> DataFrame:
+    """Each vector's best partners: id, other and score, best first.
+
+    Larger tables take more rounds, since their first blocks hold a smaller share of
+    all pairs; so the rounds go on until hardly an edge changes.
+    """
+    graph, turn, replaced = _first_graph(nodes, width), 0, 1.0
+    while replaced > settled:
+        before, graph = graph, _improved(graph, nodes, width, turn)
+        turn, replaced = turn + 1, _replaced(graph, before)
     return graph
 
 
-def _search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Follow the graph from each query's own partners: id, other and score of the BEAM best vectors seen."""
+def _search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int, count: int) -> DataFrame:
+    """Follow the graph from each query's own partners: id, other and score of the best vectors seen.
+
+    A beam is done when the edges of every vector in it have been followed. A larger
+    table needs a wider one, so it doubles until the `count` best hardly change.
+    """
     codes = nodes.select("id", "code", "scale")
     partner = graph.select("id", F.explode("other").alias("other")).join(codes.withColumnRenamed("id", "other"), "other")
     table = stage(partner.groupBy("id").agg(F.collect_list(F.struct("other", "code", "scale")).alias("partners")), "graph-vectors")
     table = table.withColumnRenamed("id", "node")
     beam = graph.join(queries.select("id"), "id", "left_semi")
-    followed = None
+    followed, settled, wide = None, None, BEAM
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         partners = batch.column(3).flatten()
@@ -224,22 +241,25 @@ def _search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int)
             names=["id", "other", "score"],
         )
 
-    for _ in range(STEPS):
+    while True:
         if followed is None:
-            fresh = beam.select("id", F.slice("other", 1, STEP).alias("fresh"))
+            fresh = beam.select("id", F.array().cast("array<long>").alias("followed"), "other")
         else:
-            fresh = beam.join(followed, "id").select("id", F.slice(F.array_except("other", "followed"), 1, STEP).alias("fresh"))
+            fresh = beam.join(followed, "id").select("id", "followed", "other")
+        unseen = F.array_except(F.slice("other", 1, wide), "followed")
+        fresh = fresh.select("id", "followed", F.slice(unseen, 1, wide // 4).alias("fresh"))
         fresh = stage(fresh, "search-steps")
+        if fresh.where(F.size("fresh") > 0).isEmpty():
+            best = beam.select("id", F.slice("other", 1, count).alias("other"))
+            if settled is not None and _replaced(best, settled) <= STEADY:
+                return beam
+            settled, wide = best, 2 * wide
+            continue
         steps = fresh.select("id", F.explode("fresh").alias("node")).join(codes, "id").join(table, "node")
         found = _run(steps.select("id", "code", "scale", "partners"), make, f"id long, {_LISTS}")
-        beam = stage(_merged(found.where("size(other) > 0").unionByName(beam), BEAM), "search-beams")
-        known = fresh.select("id", F.col("fresh").alias("followed"))
-        if followed is not None:
-            known = known.join(followed.withColumnRenamed("followed", "before"), "id").select(
-                "id", F.concat("before", "followed").alias("followed")
-            )
-        followed = known
-    return beam
+        # Twice the beam is kept, so that a wider one misses nothing seen before.
+        beam = stage(_merged(found.where("size(other) > 0").unionByName(beam), 2 * wide), "search-beams")
+        followed = fresh.select("id", F.concat("followed", "fresh").alias("followed"))
 
 
 def nearest(
@@ -254,7 +274,7 @@ def nearest(
     chosen = vectors.where(query).select(F.col(key).cast("long").alias("id")).distinct()
     nodes, width = _prepared(vectors, key, vector)
     queries = nodes.join(chosen, "id", "left_semi")
-    beam = _search(queries, neighbour_graph(nodes, width), nodes, width)
+    beam = _search(queries, neighbour_graph(nodes, width), nodes, width, count)
     pairs = beam.select("id", F.explode(F.slice("other", 1, 2 * count)).alias("vec_id"))
     pairs = pairs.join(nodes.select("id", F.col("vector").alias("q")), "id")
     pairs = pairs.join(nodes.select(F.col("id").alias("vec_id"), F.col("vector").alias("v")), "vec_id")

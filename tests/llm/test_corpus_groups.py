@@ -182,6 +182,20 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_graph_is_improved_until_it_settles(spark, monkeypatch):
+    # Blocks far too small for the table stand for a table far too large for them.
+    monkeypatch.setattr(neighbours, "BLOCK", 60)
+    monkeypatch.setattr(neighbours, "PROJECTIONS", 2)
+    vectors = np.random.default_rng(5).standard_normal((6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    nodes, width = neighbours._prepared(df, "vec_id", "embedding")
+    graph = neighbours.neighbour_graph(nodes, width)
+    before = {r.id: set(r.other) for r in graph.collect()}
+    after = {r.id: set(r.other) for r in neighbours._improved(graph, nodes, width, 99).collect()}
+    assert sum(len(after[i] - before[i]) for i in after) <= 0.01 * sum(map(len, after.values()))
+
+
 def test_pipeline_drops_copies_from_eighty_percent_on(spark):
     import corpus_pipeline
 
