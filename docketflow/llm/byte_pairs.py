@@ -15,7 +15,6 @@ import os
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -124,8 +123,8 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
         return at, np.where(self.keys[at] == pair, self.ranks[at], NO_RANK)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+    def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text's begin and the last one's end."""
         cut = regex.compile(PIECES).findall
         special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         pieces: list[str] = []
@@ -137,13 +136,17 @@ class Vocabulary:
             else:
                 pieces.extend(cut(t))
             ends.append(len(pieces))
-        codes, distinct = pd.factorize(np.array(pieces, dtype=object))
-        ids, starts = self.encode_pieces(list(distinct))
+        codes, different = distinct(pieces)
+        ids, starts = self.encode_pieces(different)
         lengths = (starts[1:] - starts[:-1])[codes]
         first = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-        all_ids = ids.astype("<u4")[spread(starts[:-1][codes], lengths, first)].tobytes()
-        edges = (first[np.array(ends)] * 4).tolist()
-        return [all_ids[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        return ids[spread(starts[:-1][codes], lengths, first)], first[np.array(ends)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        ids, first = self.encode_flat(texts)
+        raw, edges = ids.astype("<u4").tobytes(), (first * 4).tolist()
+        return [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]
 
     def decode(self, ids: list[bytes]) -> list[str]:
         """The text of each sequence of ids; bytes that form no character become U+FFFD."""
@@ -155,6 +158,12 @@ class Vocabulary:
         return [raw[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:], strict=False)]
 
 
+def distinct(pieces: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The place of each piece among the different ones, and these."""
+    found = pa.array(pieces, pa.string()).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary.to_pylist()
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Positions of consecutive ranges: starts[i], starts[i] + 1, ... for lengths[i] each."""
     return np.repeat(starts - first[:-1], lengths) + np.arange(first[-1])

@@ -20,6 +20,8 @@ from docketflow.llm import (
     quality,
     repeated_lines,
     shards,
+    source_divergence,
+    token_alignment,
 )
 from docketflow.llm.staging import read_corpus
 
@@ -95,3 +97,16 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licence statements found in it: line, family, probability and template similarity."""
     docs = read_corpus(spark, folder).select("doc_id", "text")
     return licences.scan(docs, licences.train(docs), keep=["doc_id"])
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers group and link, and how common its links are in the corpus."""
+    docs = read_corpus(spark, folder).select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, token_alignment.load_aligner())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source of a language, how far its words are from every other source's, and the words it uses more than the language."""
+    return source_divergence.compare_sources(read_corpus(spark, folder))

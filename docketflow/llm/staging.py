@@ -14,13 +14,15 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write `df` once to the shared checkpoint folder and return the stored rows.
 
     Later steps read the files instead of computing `df` again, also after an
-    executor was lost. Every call writes to a folder of its own.
+    executor was lost. Every call writes to a folder of its own, which stays: results
+    are read from it lazily. Clear the checkpoint folder once an application has ended.
+    `options` are those of Spark's Parquet writer.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
