@@ -48,7 +48,7 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIG
         total = sum(weight[s] for s in free)
         full = [s for s in names if s in free and left * weight[s] / total > MOST_COPIES * sizes[s]]
         if not full:
-            return targets | {s: left * weight[s] / total for s in free}
+            return targets | {s: left * weight[s] / total for s in names if s in free}
         for s in full:
             targets[s] = float(MOST_COPIES * sizes[s])
             left -= targets[s]

@@ -27,14 +27,14 @@ from docketflow.session import ship_package
 
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 5_000_000
 # Words in one perfect hash, words whose hashes the workers hold in one pass over the texts, and slots of
 # all sources that a task fills before it passes them on.
 SHARD_TERMS = 250_000
 PASS_TERMS = 2_000_000
 HELD_SLOTS = 10_000_000
 # Sources times slots that one task compares at once.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 500_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1] = _LETTER[0x80:] = True

@@ -33,7 +33,7 @@ from docketflow.llm.staging import stage
 from docketflow.llm.texts import add_columns, slices
 from docketflow.session import ship_package
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 5_000_000
 # Pairs whose counts are sent to the workers at once, and pairs a task gathers before it passes them on.
 TABLE_PAIRS = 4_000_000
 TASK_PAIRS = 2_000_000
