@@ -15,9 +15,11 @@ from docketflow import rules, schemas
 from docketflow.operators import documents as dc
 from docketflow.operators import events as ev
 from docketflow.operators import extract as ex
+from docketflow.operators import history as hs
 from docketflow.operators import judgments as jd
 from docketflow.operators import parties as pt
 from docketflow.operators import snapshots as sn
+from docketflow.plans import case_flow as cf
 from docketflow.plans import flat_file as ff
 from docketflow.plans import jobs as jb
 from docketflow.plans import reports as rp
@@ -666,3 +668,36 @@ def representation_by_quarter(spark: SparkSession, root: str) -> DataFrame:
 def default_judgment_share(spark: SparkSession, root: str) -> DataFrame:
     """Eviction judgments per court and filing month and the share that followed a default."""
     return rp.default_judgment_share(_flat(spark, root))
+
+
+# Case flow and history
+
+
+def case_history(spark: SparkSession, root: str) -> DataFrame:
+    """All weekly snapshots as one history of each case's listing.
+
+    The history of the earlier weeks is written as a table, and the newest week is added to it.
+    """
+    weeks = tb.snapshot_dates(spark, root)
+    snapshots = tb.read_raw(spark, root, "case_overviews")
+    folder = output_dir(spark, "case_history")
+    earlier = weeks[:-1] or weeks
+    hs.write_history(hs.case_history(snapshots.where(F.col("snapshot_date") <= earlier[-1]), earlier), folder, earlier[-1])
+    if len(weeks) > 1:
+        hs.add_week(spark, folder, snapshots.where(F.col("snapshot_date") == weeks[-1]), weeks[-1])
+    return hs.read_history(spark, folder, weeks[-1])
+
+
+def undecided_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per court, the share of cases still undecided after each number of days."""
+    return cf.undecided_share_by_day(_latest(spark, root, "case_overviews", "judgments"), tb.latest_snapshot(spark, root))
+
+
+def eviction_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per court, cases that reach each step of an eviction since 2022, and the median days between steps."""
+    return cf.eviction_timeline(_latest(spark, root, "case_overviews", "judgments", "case_events"), tb.latest_snapshot(spark, root))
+
+
+def officer_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per court and judicial officer, cases decided and how many ended in eviction or dismissal."""
+    return cf.officer_decisions(_latest(spark, root, "case_overviews", "case_parties", "judgments", "case_events"))

@@ -160,19 +160,23 @@ def flat_file(
     )
 
 
-def case_outcome_status(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per flat-file case: status, final-judgment label and the outcome and status flags.
+def case_outcomes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per flat-file case: status, location, final-judgment label and the outcome and status flags.
 
-    Needs `case_overviews`, `case_parties`, `lawyers` (for the row set) and `judgments`.
+    Needs `case_overviews`, `case_parties` (for the row set) and `judgments`.
     """
-    cases = tables["case_overviews"].select("case_code", "status")
+    cases = tables["case_overviews"].select("case_code", "status", "location")
     party_cases = (
         tables["case_parties"].where(F.col("party_side").isin(list(rules.PARTY_SIDES))).select("case_code").distinct()
     )
     rows = cases.join(party_cases, "case_code", "full")
     jsum = jd.judgment_summary(tables["judgments"], _order(tables, "judgments"))
-    flat = outcome_columns(rows.join(jsum, "case_code", "left"))
-    return flat.select(
+    return outcome_columns(rows.join(jsum, "case_code", "left"))
+
+
+def case_outcome_status(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per flat-file case: status, final-judgment label and the outcome and status flags."""
+    return case_outcomes(tables).select(
         "case_code", "status", "judgment", "Judgment_General", "Judgment_Dismissal", "Judgment_Creates_Lien",
         "OPEN", "PENDING", "CLOSED",
     )

@@ -279,8 +279,8 @@ def pages_to_tables(parsed: DataFrame, files: DataFrame | None = None) -> dict[s
     """The six case tables from parsed pages (each page once); truncated and empty pages give no rows.
 
     Overviews keep the first listing of each case. Child rows are numbered per
-    case in page order. Without a download manifest, `files` rows carry the
-    complaint URL and a NULL storage path.
+    case in page order. With a download manifest, `files` has a row for each stored
+    complaint link; without one, for each link, with a NULL storage path.
     """
     parsed = ex.whole_pages(parsed)
     overviews = ex.dedupe_case_overviews(ex.extract_case_overviews(parsed)).withColumn(
@@ -294,7 +294,7 @@ def pages_to_tables(parsed: DataFrame, files: DataFrame | None = None) -> dict[s
         "page_ord", "case_code", F.posexplode("file_urls").alias("ordinal", "url")
     )
     if files is not None:
-        links = links.join(files.select("url", "path"), "url", "left")
+        links = links.join(files.select("url", "path"), "url")
     else:
         links = links.withColumn("path", F.lit(None).cast("string"))
     file_rows = _numbered(links, ["case_code", "url", "path"])
@@ -314,13 +314,15 @@ def ingest_court_pages(
     out: str,
     snapshot: _dt.date | None = None,
     downloads: DataFrame | None = None,
+    only_cases: bool = False,
 ) -> DataFrame:
     """Turn a crawl's pages into a new snapshot of the six tables; return its overviews.
 
     Pages are parsed once; the parsed rows are written and read back so all six
     tables come from one parse. Pages that fail to parse are written to a
     quarantine table with the error. `downloads` (url, path) names where documents
-    were stored. The snapshot folder is replaced on rerun.
+    were stored. With `only_cases`, readable detail pages without a case code give no rows.
+    The snapshot folder is replaced on rerun.
     """
     if snapshot is None:
         snapshot = pages.agg(F.min(F.to_date("fetched_at"))).first()[0]
@@ -331,7 +333,9 @@ def ingest_court_pages(
     errors = parsed.where(F.col("reason").isNotNull() | F.col("error").isNotNull())
     errors = errors.select("page_ord", "kind", "case_code", "error", "reason")
     errors.write.mode("overwrite").parquet(f"{run}/quarantine/snapshot_date={snapshot.isoformat()}")
-    tables = pages_to_tables(parsed, downloads)
+    # Detail pages without a case code belong to no case.
+    of_cases = parsed.where((F.col("kind") != "detail") | F.col("case_code").isNotNull()) if only_cases else parsed
+    tables = pages_to_tables(of_cases, downloads)
     store = f"{run}/store"
     sinks.write_snapshot(tables, store, snapshot)
     stored = sinks.read_store(spark, store, "case_overviews").where(F.col("snapshot_date") == F.lit(snapshot))
@@ -347,10 +351,9 @@ def crawl_to_flat_file(
     from the latest snapshot stored under `root`. Detail pages without a case code
     belong to no case and are left out. A rerun over the same pages replaces its output.
     """
-    usable = pages.where((F.col("kind") != "detail") | F.col("case_code").isNotNull())
     crawled = pages.agg(F.min(F.to_date("fetched_at"))).first()[0] or tb.latest_snapshot(spark, root)
     downloads = tb.read_table(spark, root, "files").select("url", "path").where("path IS NOT NULL").distinct()
-    ingest_court_pages(spark, usable, out, crawled, downloads)
+    ingest_court_pages(spark, pages, out, crawled, downloads, only_cases=True)
     merged = {}
     for name, previous in tb.read_case_tables(spark, root, tables=schemas.MERGED_TABLES).items():
         current = sinks.read_store(spark, f"{out.rstrip('/')}/store", name).where(F.col("snapshot_date") == F.lit(crawled))

@@ -1,10 +1,10 @@
--- Latest party rows as the CSV read-back sees them: text trimmed, empty or NA text as NULL.
+-- Latest party rows as the CSV read-back sees them: no spaces or tabs around text, empty or NA text as NULL.
 WITH p AS (SELECT * FROM case_parties WHERE snapshot_date = (SELECT max(snapshot_date) FROM case_overviews))
 SELECT id, case_code,
-  nullif(nullif(regexp_replace(name, '^[\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{1680}]+|[\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{1680}]+$', '', 'g'), ''), 'NA') AS name,
-  nullif(nullif(regexp_replace(addr, '^[\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{1680}]+|[\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{1680}]+$', '', 'g'), ''), 'NA') AS addr,
-  nullif(nullif(regexp_replace(others, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS others,
-  nullif(nullif(regexp_replace(party_side, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS party_side,
-  nullif(nullif(regexp_replace(removed, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS removed,
+  nullif(nullif(trim(name, ' ' || chr(9)), ''), 'NA') AS name,
+  nullif(nullif(trim(addr, ' ' || chr(9)), ''), 'NA') AS addr,
+  nullif(nullif(trim(others, ' ' || chr(9)), ''), 'NA') AS others,
+  nullif(nullif(trim(party_side, ' ' || chr(9)), ''), 'NA') AS party_side,
+  nullif(nullif(trim(removed, ' ' || chr(9)), ''), 'NA') AS removed,
   filing_year
 FROM p

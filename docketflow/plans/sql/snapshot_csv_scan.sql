@@ -1,15 +1,15 @@
--- Previous-snapshot overviews as read back from CSV: text trimmed, empty or NA as NULL.
+-- Previous-snapshot overviews as read back from CSV: no spaces or tabs around text, empty or NA as NULL.
 WITH d AS (SELECT DISTINCT snapshot_date AS sd FROM case_overviews),
 cur AS (SELECT max(sd) AS sd FROM d),
 prev AS (SELECT max(sd) AS sd FROM d WHERE sd < (SELECT sd FROM cur)),
 o AS (SELECT * FROM case_overviews WHERE snapshot_date = (SELECT sd FROM prev))
 SELECT
-  nullif(nullif(regexp_replace(case_code, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS case_code,
-  nullif(nullif(regexp_replace(style, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS style,
-  nullif(nullif(regexp_replace(case_type, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS case_type,
-  nullif(nullif(regexp_replace(date, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS date,
-  nullif(nullif(regexp_replace(url, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS url,
-  nullif(nullif(regexp_replace(status, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS status,
-  nullif(nullif(regexp_replace(location, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), ''), 'NA') AS location,
+  nullif(nullif(trim(case_code, ' ' || chr(9)), ''), 'NA') AS case_code,
+  nullif(nullif(trim(style, ' ' || chr(9)), ''), 'NA') AS style,
+  nullif(nullif(trim(case_type, ' ' || chr(9)), ''), 'NA') AS case_type,
+  nullif(nullif(trim(date, ' ' || chr(9)), ''), 'NA') AS date,
+  nullif(nullif(trim(url, ' ' || chr(9)), ''), 'NA') AS url,
+  nullif(nullif(trim(status, ' ' || chr(9)), ''), 'NA') AS status,
+  nullif(nullif(trim(location, ' ' || chr(9)), ''), 'NA') AS location,
   filing_year
 FROM o

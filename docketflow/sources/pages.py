@@ -308,7 +308,7 @@ def _judgments(root: _El, table_no: int) -> list[dict]:
             if not td3:
                 continue
             nodes = _desc_element_texts(td3[0])
-            if not any("Judgment -" in t for t in nodes):
+            if "Judgment -" not in (_first(nodes) or ""):
                 continue
             div_tables = _path(td3, "div", "table")
             inner = _path(div_tables, "tr", "td", "nonobr", "table", "tr", "td")
@@ -316,7 +316,7 @@ def _judgments(root: _El, table_no: int) -> list[dict]:
                 {
                     "heading": _first(nodes),
                     "bold_heading": "Judgment -" in (_first(_texts(_kids(td3[0], "b"))) or ""),
-                    "th": _texts(_kids(tr, "th")),
+                    "th": _texts(_desc(tr, "th")),
                     "party": _texts(_path(inner, "nobr")),
                     "dec1": _first(_texts(inner)),
                     "dec2": _first(_texts(_path(div_tables, "tr", "td"))),

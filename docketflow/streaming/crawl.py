@@ -61,7 +61,7 @@ def _batch_writer(target: str, fn):
     return write
 
 
-def _start(stream: DataFrame, checkpoint: str, write, name: str, once: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, checkpoint: str, write, name: str, once: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.queryName(name)
     if once:
@@ -104,7 +104,7 @@ def start_overview_ingest(
         rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}/folded={int(fold)}")
 
     pages = page_stream(spark, source, files_per_trigger, dedupe=False).where(F.col("kind") == "listing")
-    return _start(pages, checkpoint, write, "overview_ingest", once)
+    return start_batches(pages, checkpoint, write, "overview_ingest", once)
 
 
 def _first_listings(log: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def start_case_alerts(
         return rows.select("case_code", "w", change.alias("change"), F.col("old.status").alias("old_status"))
 
     pages = page_stream(spark, source, files_per_trigger, dedupe=False).where(F.col("kind") == "listing")
-    return _start(pages, checkpoint, _batch_writer(target, compared), "case_alerts", once)
+    return start_batches(pages, checkpoint, _batch_writer(target, compared), "case_alerts", once)
 
 
 def read_case_alerts(spark: SparkSession, target: str) -> DataFrame:
@@ -199,7 +199,7 @@ def start_filings_by_window(
     listed again in a later batch adds nothing; batches write their new counts.
     """
     stream = _window_cases(page_stream(spark, source, files_per_trigger, dedupe=False))
-    return _start(stream, checkpoint, _batch_writer(target, _window_counts), "filings_by_window", once)
+    return start_batches(stream, checkpoint, _batch_writer(target, _window_counts), "filings_by_window", once)
 
 
 def read_filings_by_window(spark: SparkSession, target: str) -> DataFrame:
@@ -225,7 +225,7 @@ def start_crawl_progress(
     stream = without_redeliveries(
         stream.select("page_ord", "fetched_at", "kind", F.octet_length("html").alias("bytes"))
     )
-    return _start(stream, checkpoint, _batch_writer(target, _hourly), "crawl_progress", once)
+    return start_batches(stream, checkpoint, _batch_writer(target, _hourly), "crawl_progress", once)
 
 
 def read_crawl_progress(spark: SparkSession, target: str) -> DataFrame:

@@ -38,6 +38,7 @@ DETAIL = """<html><head><title>Register</title></head><body>
 <tr><th>03/06/2022</th><td></td><td></td><td><a href='#j'><b>Judgment - General</b></a><div><table><tr><td><nonobr><table><tr><td><nobr>Doe, Jan</nobr></td><td>Stipulated</td></tr></table></nonobr></td></tr></table></div></td></tr>
 <tr><th>03/07/2022</th><td></td><td></td><td><b>Judgment - General Dismissal</b><div><table><tr><td>Comment: moved out</td></tr></table></div></td></tr>
 <tr><th>03/08/2022</th><td></td><td></td><td><b>Judgment - Money Award</b><div><table><tr><th>x</th></tr></table><table><tr><td>Monetary Award $10</td></tr></table></div></td></tr>
+<tr><th>03/09/2022</th><td></td><td></td><td><b>Notice - Hearing</b><div>on the Judgment - General</div></td></tr>
 <tr><th>OTHER EVENTS AND HEARINGS</th></tr>
 <tr><th>01/05/2022</th><td></td><td></td><td><b><a href='Doc.aspx?ID=7'>Complaint</a></b><div>Created: 01/04/2022 9:27 PM</div></td></tr>
 <tr><th>01/20/2022</th><td></td><td></td><td><a href='#e'><b>Hearing - Landlord/Tenant</b></a> (8:15 AM) (Judicial Officer:&nbsp;Becker, Tomas)<div>Created: 01/10/2022 1:00 PM</div><div><i>Held</i></div><table><tr><th><i>Held</i></th></tr></table>Result: FTA - Default</td></tr>
@@ -109,7 +110,7 @@ def test_judgments_decision_layouts(parsed):
     assert rows == [
         ("Judgment - General", "Doe, Jan", "Stipulated", "03/06/2022"),
         ("Judgment - General Dismissal", None, "Comment: moved out", "03/07/2022"),
-        ("Judgment - Money Award", None, "Monetary Award $10", "03/08/2022"),
+        ("Judgment - Money Award", None, "Monetary Award $10", "03/08/2022 x"),
     ]
 
 

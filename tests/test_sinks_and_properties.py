@@ -21,7 +21,7 @@ def test_csv_round_trip_quotes_newlines_nulls(spark, scratch):
     # Made-up party rows with awkward text.
     rows = [
         (1, "22LT1", 'Doe, "JJ"', "1 Elm\nSt", None, "Defendant", "  ", 2022),
-        (2, "22LT1", "NA", " padded ", "Et Al", "Plaintiff", None, 2022),
+        (2, "22LT1", "NA", " \tpadded\n ", "Et Al", "Plaintiff", None, 2022),
         (3, "22LT2", "Smith,\u00a0Ann\u00a0", "", None, "Agent", "01/02/2022", 2022),
     ]
     ddl = f"{schemas.CASE_PARTIES}, filing_year INT"
@@ -29,8 +29,8 @@ def test_csv_round_trip_quotes_newlines_nulls(spark, scratch):
     back = jobs.csv_round_trip(spark, df, f"{scratch}/csv", ddl).orderBy("id").collect()
     assert [tuple(r) for r in back] == [
         (1, "22LT1", 'Doe, "JJ"', "1 Elm\nSt", None, "Defendant", None, 2022),
-        (2, "22LT1", None, "padded", "Et Al", "Plaintiff", None, 2022),
-        (3, "22LT2", "Smith,\u00a0Ann", None, None, "Agent", "01/02/2022", 2022),
+        (2, "22LT1", None, "padded\n", "Et Al", "Plaintiff", None, 2022),
+        (3, "22LT2", "Smith,\u00a0Ann\u00a0", None, None, "Agent", "01/02/2022", 2022),
     ]
 
 
