@@ -1,12 +1,17 @@
 """Approximate nearest neighbours by inner product: NN-descent and greedy graph search.
 
-A first graph comes from slabs: vectors in order of a random projection, cut into
-blocks of limited size within which every vector finds its best partners. NN-descent
-then improves the graph in rounds of joins: the neighbours of a vector, from either
-end of its edges, are introduced to each other and keep the better partners. Queries
-start from their own neighbours and follow the edges of the best vectors found so
-far. The graph works on vectors rounded to one byte per component; reported scores
-are computed from the original ones in double precision.
+Equal vectors are one node of the graph. A first graph comes from slabs: nodes in order
+of a random projection, cut into blocks within which every node finds its best partners.
+NN-descent then improves it. Each round sends every node to its partners; those that meet
+at a common partner are introduced to each other if they have not met there before, and
+keep whom they find better than their worst partner. The rounds end when few partners
+change. A query starts from its own node and follows the partners of the best nodes found,
+until there is hardly one left to follow.
+
+Nodes carry an additional component that makes all vectors equally long, so the largest
+inner product is the nearest node and long vectors do not crowd the graph. The graph works
+on vectors rounded to one byte per component; reported scores are computed from the
+original ones in double precision.
 """
 
 from __future__ import annotations
@@ -17,31 +22,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from docketflow.llm.staging import stage
 from docketflow.session import ship_package
 
-NEIGHBOURS = 32
-# Random projections for the first graph, and vectors compared with each other in one block.
-PROJECTIONS = 6
-BLOCK = 4000
-# Neighbours by incoming edges that take part in a round, as many on average at most.
-INCOMING = 24
-# The graph is done when a round replaces at most this share of its edges.
-SETTLED = 0.01
-# Vectors a search keeps in view at first. The beam doubles until that replaces at most this share of the results.
+NEIGHBOURS = 48
+# Random projections for the first graph, and nodes compared with each other in one block.
+PROJECTIONS = 4
+BLOCK = 2000
+# Nodes introduced to each other at once; a node that more have as a partner introduces them in several groups.
+MEETING = 64
+# Nodes that a search keeps in view.
 BEAM = 128
-STEADY = 0.05
-_LISTS = "other array<long>, score array<float>"
+# The graph, and then the search, are done when at most this share of their entries is new.
+SETTLED = 0.02
+_LISTS = "id long, other array<long>, score array<float>"
+_STATE = "id long, code binary, scale float, other array<long>, score array<float>, fresh array<boolean>"
 
 
-def _run(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+def _run(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = 1000) -> DataFrame:
     ship_package(df.sparkSession)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                yield make(batch.slice(start, 1000))
+            for start in range(0, batch.num_rows, rows):
+                yield make(batch.slice(start, rows))
 
     return df.mapInArrow(each, schema)
 
@@ -50,78 +56,92 @@ def _array(values: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, kind))
 
 
-def _bytes(column: pa.Array, width: int) -> np.ndarray:
-    """Binary values of one width as rows of a matrix of small integers."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(-1, width)
+def _vectors(code: pa.Array, scale: pa.Array) -> np.ndarray:
+    """Rows of numbers from their rounded form."""
+    width = len(code[0].as_py()) if len(code) else 1
+    return np.frombuffer(b"".join(code.to_pylist()), np.int8).reshape(-1, width) * np.asarray(scale, np.float32)[:, None]
 
 
-def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, rows: int, keep: int) -> tuple[np.ndarray, ...]:
-    """The `keep` best distinct partners of each owner, best first: partners, scores, first of each owner."""
-    order = np.lexsort((-score, other, owner))
-    owner, other, score = owner[order], other[order], score[order]
+def _best(
+    owner: np.ndarray, other: np.ndarray, score: np.ndarray, rows: int, keep: int, fresh: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """The `keep` best distinct partners of each owner, best first: partners, scores, first of each owner, freshness.
+
+    A partner listed more than once is fresh only if all its entries are.
+    """
+    fresh = np.ones(len(owner), bool) if fresh is None else fresh
+    order = np.lexsort((fresh, other, owner))
+    owner, other, score, fresh = (x[order] for x in (owner, other, score, fresh))
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (other[1:] != other[:-1])
-    owner, other, score = owner[new], other[new], score[new]
+    owner, other, score, fresh = (x[new] for x in (owner, other, score, fresh))
     order = np.lexsort((other, -score, owner))
-    owner, other, score = owner[order], other[order], score[order]
+    owner, other, score, fresh = (x[order] for x in (owner, other, score, fresh))
     first = np.searchsorted(owner, np.arange(rows + 1))
     good = np.arange(len(owner)) - first[owner] < keep
-    return other[good], score[good], np.searchsorted(owner[good], np.arange(rows + 1))
+    return other[good], score[good], np.searchsorted(owner[good], np.arange(rows + 1)), fresh[good]
 
 
-def _merged(lists: DataFrame, keep: int) -> DataFrame:
-    """Per id, the best distinct partners of all its lists, without itself."""
+def _merged(known: DataFrame, found: DataFrame, keep: int, name: str) -> DataFrame:
+    """The state `known` with the lists `found` merged in; entries it did not have are fresh."""
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        other = batch.column(1).flatten()
-        counts = np.diff(np.asarray(batch.column(1).offsets))
-        inner = np.diff(np.asarray(other.offsets))
-        owner = np.repeat(np.repeat(np.arange(batch.num_rows), counts), inner)
-        other, score = np.asarray(other.flatten()), np.asarray(batch.column(2).flatten().flatten())
-        apart = other != np.asarray(batch.column(0))[owner]
-        best = _best(owner[apart], other[apart], score[apart], batch.num_rows, keep)
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), _array(best[0], best[2], pa.int64()), _array(best[1], best[2], pa.float32())],
-            names=["id", "other", "score"],
-        )
-
-    grouped = lists.groupBy("id").agg(F.collect_list("other").alias("other"), F.collect_list("score").alias("score"))
-    return _run(grouped, make, f"id long, {_LISTS}")
-
-
-def _prepared(vectors: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
-    """Usable vectors: id, code (one byte per component), scale, projections and the original; and their length."""
+        lists = batch.column(3).flatten()
+        other, score = lists.field(0), lists.field(1).flatten()
+        owner = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(batch.column(3).offsets)))
+        size = np.diff(np.asarray(other.offsets))
+        owner, fresh = np.repeat(owner, size), np.repeat(~lists.field(2).to_numpy(zero_copy_only=False).astype(bool), size)
+        best = _best(owner, np.asarray(other.flatten()), np.asarray(score), batch.num_rows, keep, fresh)
+        columns = [_array(v, best[2], t) for v, t in ((best[0], pa.int64()), (best[1], pa.float32()), (best[3], pa.bool_()))]
+        return pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=["id", "code", "scale", "other", "score", "fresh"])
+
+    partners = lambda old: F.struct("other", "score", F.lit(old).alias("old")).alias("partners")
+    rows = known.select("id", "code", "scale", partners(True)).unionByName(found.select("id", partners(False)), allowMissingColumns=True)
+    grouped = rows.groupBy("id").agg(F.first("code", True).alias("code"), F.first("scale", True).alias("scale"), F.collect_list("partners").alias("partners"))
+    return stage(_run(grouped, make, _STATE), name)
+
+
+def _fresh_share(state: DataFrame) -> float:
+    fresh, total = state.agg(F.sum(F.size(F.filter("fresh", lambda x: x))), F.sum(F.size("fresh"))).first()
+    return fresh / total if total else 0.0
+
+
+def _prepared(vectors: DataFrame, key: str, vector: str) -> tuple[DataFrame, DataFrame]:
+    """Usable vectors as nodes (id, vector), and the node of every key (vec_id, node). A node has its smallest key as id."""
     x = F.col(vector)
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = vectors.where(F.col(key).isNotNull() & finite & F.exists(x, lambda v: v != 0))
     usable = usable.select(F.col(key).cast("long").alias("id"), x.cast("array<double>").alias("vector"))
     sizes = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = sizes[0] if sizes else 1
-
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        v = np.asarray(batch.column(1).flatten()).reshape(-1, width)
+    usable = usable.where(F.size("vector") == (sizes[0] if sizes else 1))
+    usable = usable.withColumns({"h": F.xxhash64("vector"), "g": F.xxhash64(F.lit(1), "vector")})
+    nodes = stage(usable.groupBy("h", "g").agg(F.min(F.struct("id", "vector")).alias("n")).select("h", "g", "n.*"), "vectors")
+    owners = usable.select(F.col("id").alias("vec_id"), "h", "g").join(nodes.select("h", "g", F.col("id").alias("node")), ["h", "g"])
+    return nodes.select("id", "vector"), stage(owners.select("vec_id", "node").distinct(), "vector-nodes")
+
+
+def _first_graph(nodes: DataFrame) -> DataFrame:
+    """Best partners of each node within the blocks of every projection."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))
+    count, longest = nodes.agg(F.count(F.lit(1)), F.max(length)).first()
+    longest = longest or 1.0
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        v = np.asarray(batch.column(1).flatten()).reshape(batch.num_rows, -1) / longest
+        v = np.column_stack([v, np.sqrt(np.maximum(0, 1 - (v * v).sum(axis=1)))])
         scale = np.abs(v).max(axis=1) / 127
         code = np.rint(v / scale[:, None]).astype(np.int8)
-        views = v @ np.random.default_rng(3).standard_normal((width, PROJECTIONS))
-        return pa.RecordBatch.from_arrays(
-            [
-                batch.column(0), batch.column(1), pa.array([c.tobytes() for c in code], pa.binary()),
-                pa.array(scale, pa.float32()), _array(views.ravel(), np.arange(len(v) + 1) * PROJECTIONS, pa.float64()),
-            ],
-            names=["id", "vector", "code", "scale", "views"],
-        )
+        views = v @ np.random.default_rng(3).standard_normal((v.shape[1], PROJECTIONS))
+        columns = [
+            batch.column(0), pa.array([c.tobytes() for c in code], pa.binary()), pa.array(scale, pa.float32()),
+            _array(views.ravel(), np.arange(len(v) + 1) * PROJECTIONS, pa.float64()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["id", "code", "scale", "views"])
 
-    schema = "id long, vector array<double>, code binary, scale float, views array<double>"
-    return stage(_run(usable.where(F.size("vector") == width), make, schema), "vectors"), width
-
-
-def _first_graph(nodes: DataFrame, width: int) -> DataFrame:
-    """Best partners of each vector within the blocks of every projection."""
-    ship_package(nodes.sparkSession)
-    blocks = max(1, -(-nodes.count() // BLOCK))
+    coded = stage(_run(nodes, encode, "id long, code binary, scale float, views array<double>"), "vector-codes")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
             if sum(b.num_rows for b in waiting) >= BLOCK:
@@ -131,135 +151,99 @@ def _first_graph(nodes: DataFrame, width: int) -> DataFrame:
             yield from compare(pa.Table.from_batches(waiting).combine_chunks())
 
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for start in range(0, table.num_rows, BLOCK):
-            part = table.slice(start, BLOCK)
-            ids = np.asarray(part["id"])
-            v = _bytes(part["code"], width) * np.asarray(part["scale"])[:, None]
-            for low in range(0, len(ids), 500):
-                score = v[low : low + 500] @ v.T
-                score[np.arange(len(score)), np.arange(low, low + len(score))] = -np.inf
+        view = np.asarray(table["view"])
+        edges = np.flatnonzero(np.diff(view, prepend=-1))
+        for low, high in zip(edges, [*edges[1:], len(view)], strict=True):
+            # Blocks of one projection, of nearly equal size.
+            cuts = np.linspace(low, high, -(-(high - low) // BLOCK) + 1).astype(int)
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                part = table.slice(a, b - a)
+                ids, v = np.asarray(part["id"]), _vectors(part["code"], part["scale"])
                 keep = min(NEIGHBOURS, len(ids) - 1)
-                best = np.argpartition(-score, keep - 1, axis=1)[:, :keep] if keep else np.zeros((len(score), 0), np.int64)
-                first = np.arange(len(score) + 1) * keep
-                scores = np.take_along_axis(score, best, axis=1).ravel()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[low : low + 500]), _array(ids[best].ravel(), first, pa.int64()),
-                        _array(scores, first, pa.float32()),
-                    ],
-                    names=["id", "other", "score"],
-                )
-
-    found = None
-    for i in range(PROJECTIONS):
-        slab = nodes.select("id", "code", "scale", F.get("views", F.lit(i)).alias("view"))
-        slab = slab.repartitionByRange(blocks, "view", "id").sortWithinPartitions("view", "id").drop("view")
-        part = slab.mapInArrow(match, f"id long, {_LISTS}")
-        found = part if found is None else found.unionByName(part)
-    return stage(_merged(found, NEIGHBOURS), "neighbours")
-
-
-def _improved(graph: DataFrame, nodes: DataFrame, width: int, turn: int) -> DataFrame:
-    """One round of NN-descent: partners of a vector meet each other and keep those that beat their worst one."""
-    edges = graph.select("id", F.explode("other").alias("other"))
-    degree = edges.groupBy("other").agg(F.count(F.lit(1)).alias("degree"))
-    incoming = edges.join(degree, "other").where(F.pmod(F.xxhash64("id", "other", F.lit(turn)), "degree") < INCOMING)
-    meeting = edges.unionByName(incoming.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
-    least = graph.select("id", F.when(F.size("score") >= NEIGHBOURS, F.array_min("score")).otherwise(-3.4e38).cast("float").alias("least"))
-    guests = nodes.select("id", "code", "scale").join(least, "id").withColumnRenamed("id", "other")
-    guest = F.struct("other", "code", "scale", "least")
-    groups = meeting.join(guests, "other").groupBy("id").agg(F.collect_list(guest).alias("guests"))
+                if keep:
+                    score = v @ v.T
+                    np.fill_diagonal(score, -np.inf)
+                    best = np.argpartition(-score, keep - 1, axis=1)[:, :keep]
+                    first = np.arange(len(ids) + 1) * keep
+                    partners = _array(ids[best].ravel(), first, pa.int64()), _array(np.take_along_axis(score, best, axis=1).ravel(), first, pa.float32())
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), *partners], names=["id", "other", "score"])
+
+    slabs = coded.select("id", "code", "scale", F.posexplode("views").alias("view", "at"))
+    slabs = slabs.repartitionByRange(max(1, -(-count * PROJECTIONS // (4 * BLOCK))), "view", "at", "id")
+    slabs = slabs.sortWithinPartitions("view", "at", "id").drop("at")
+    alone = coded.select("id", "code", "scale", F.expr("CAST(array() AS array<long>) AS other"), F.expr("CAST(array() AS array<float>) AS score"))
+    return _merged(alone, slabs.mapInArrow(match, _LISTS), NEIGHBOURS, "neighbours")
+
+
+def _introduced(graph: DataFrame, turn: int) -> DataFrame:
+    """Better partners that nodes find among those who share a partner with them."""
+    least = F.when(F.size("score") >= NEIGHBOURS, F.element_at("score", -1)).otherwise(-3.4e38).cast("float")
+    guests = graph.select("id", "code", "scale", least.alias("least"), F.explode(F.arrays_zip("other", "fresh")).alias("p"))
+    guests = guests.select(F.col("p.other").alias("host"), "id", "code", "scale", "least", "p.fresh")
+    guests = guests.repartition("host").sortWithinPartitions("host", F.xxhash64("id", F.lit(turn)))
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        guests = batch.column(1).flatten()
-        first = np.asarray(batch.column(1).offsets) - batch.column(1).offsets[0].as_py()
-        ids, scale, least = (np.asarray(guests.field(i)) for i in (0, 2, 3))
-        v = _bytes(guests.field(1), width) * scale[:, None]
-        left, right, scores = [], [], []
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            score = v[a:b] @ v[a:b].T
-            np.fill_diagonal(score, -np.inf)
-            x, y = np.nonzero(score > least[a:b, None])
-            left.append(x + a)
-            right.append(y + a)
-            scores.append(score[x, y])
-        x, y = np.concatenate(left), np.concatenate(right)
+        host, ids, _, _, least, fresh = (c.to_numpy(zero_copy_only=False) if i != 2 else None for i, c in enumerate(batch.columns))
+        v = _vectors(batch.column(2), batch.column(3))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        edges = np.flatnonzero(np.diff(host, prepend=host[0] - 1)) if len(host) else np.zeros(0, np.int64)
+        for low, high in zip(edges, [*edges[1:], len(host)], strict=True):
+            for a in range(low, high, MEETING):
+                b = min(high, a + MEETING)
+                if b - a > 1 and fresh[a:b].any():
+                    score = v[a:b] @ v[a:b].T
+                    np.fill_diagonal(score, -np.inf)
+                    x, y = np.nonzero((score > least[a:b, None]) & (fresh[a:b, None] | fresh[None, a:b]))
+                    found.append((x + a, y + a, score[x, y]))
+        x, y, score = (np.concatenate(c) for c in zip(*found, strict=True))
         owners, owner = np.unique(ids[x], return_inverse=True)
-        best = _best(owner, ids[y], np.concatenate(scores), len(owners), NEIGHBOURS)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(owners), _array(best[0], best[2], pa.int64()), _array(best[1], best[2], pa.float32())],
-            names=["id", "other", "score"],
-        )
+        best = _best(owner, ids[y], score, len(owners), NEIGHBOURS)
+        columns = [pa.array(owners, pa.int64()), _array(best[0], best[2], pa.int64()), _array(best[1], best[2], pa.float32())]
+        return pa.RecordBatch.from_arrays(columns, names=["id", "other", "score"])
 
-    found = _run(groups, make, f"id long, {_LISTS}").unionByName(graph)
-    return stage(_merged(found, NEIGHBOURS), "neighbours")
+    return _run(guests, make, _LISTS, rows=20_000)
 
 
-def _replaced(graph: DataFrame, before: DataFrame) -> float:
-    """Share of the edges of `graph` that `before` does not have."""
-    both = graph.select("id", "other").join(before.select("id", F.col("other").alias("old")), "id", "left")
-    new = F.size(F.array_except("other", F.coalesce("old", F.array().cast("array<long>"))))
-    fresh, total = both.agg(F.sum(new), F.sum(F.size("other"))).first()
-    return fresh / total if total else 0.0
-
+def neighbour_graph(nodes: DataFrame, settled: float = SETTLED) -> DataFrame:
+    """Each node's best partners: id, code, scale, other, score (best first) and fresh.
 
-def neighbour_graph(nodes: DataFrame, width: int, settled: float = SETTLED) -> DataFrame:
-    """Each vector's best partners: id, other and score, best first.
-
-    Larger tables take more rounds, since their first blocks hold a smaller share of
-    all pairs; so the rounds go on until hardly an edge changes.
+    Larger tables take more rounds, since their first blocks hold a smaller share of all pairs.
     """
-    graph, turn, replaced = _first_graph(nodes, width), 0, 1.0
-    while replaced > settled:
-        before, graph = graph, _improved(graph, nodes, width, turn)
-        turn, replaced = turn + 1, _replaced(graph, before)
+    graph, turn = _first_graph(nodes), 0
+    while _fresh_share(graph) > settled:
+        graph, turn = _merged(graph, _introduced(graph, turn), NEIGHBOURS, "neighbours"), turn + 1
     return graph
 
 
-def _search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int, count: int) -> DataFrame:
-    """Follow the graph from each query's own partners: id, other and score of the best vectors seen.
-
-    A beam is done when the edges of every vector in it have been followed. A larger
-    table needs a wider one, so it doubles until the `count` best hardly change.
-    """
-    codes = nodes.select("id", "code", "scale")
-    partner = graph.select("id", F.explode("other").alias("other")).join(codes.withColumnRenamed("id", "other"), "other")
-    table = stage(partner.groupBy("id").agg(F.collect_list(F.struct("other", "code", "scale")).alias("partners")), "graph-vectors")
-    table = table.withColumnRenamed("id", "node")
-    beam = graph.join(queries.select("id"), "id", "left_semi")
-    followed, settled, wide = None, None, BEAM
+def _search(queries: DataFrame, graph: DataFrame, beam: int = BEAM, settled: float = SETTLED) -> DataFrame:
+    """Follow the graph from each query's own node: id, other and score of the best nodes seen."""
+    partner = graph.select("id", F.explode("other").alias("other")).join(graph.select(F.col("id").alias("other"), "code", "scale"), "other")
+    partners = partner.groupBy("id").agg(F.collect_list(F.struct("other", "code", "scale")).alias("partners"))
+    partners = stage(partners.withColumnRenamed("id", "node"), "partner-vectors")
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        partners = batch.column(3).flatten()
-        counts = np.diff(np.asarray(batch.column(3).offsets))
-        q = _bytes(batch.column(1), width) * np.asarray(batch.column(2))[:, None]
-        v = _bytes(partners.field(1), width) * np.asarray(partners.field(2))[:, None]
-        score = np.einsum("ij,ij->i", np.repeat(q, counts, axis=0), v)
-        first = np.concatenate([[0], np.cumsum(counts)])
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), _array(np.asarray(partners.field(0)), first, pa.int64()), _array(score, first, pa.float32())],
-            names=["id", "other", "score"],
-        )
-
-    while True:
-        if followed is None:
-            fresh = beam.select("id", F.array().cast("array<long>").alias("followed"), "other")
-        else:
-            fresh = beam.join(followed, "id").select("id", "followed", "other")
-        unseen = F.array_except(F.slice("other", 1, wide), "followed")
-        fresh = fresh.select("id", "followed", F.slice(unseen, 1, wide // 4).alias("fresh"))
-        fresh = stage(fresh, "search-steps")
-        if fresh.where(F.size("fresh") > 0).isEmpty():
-            best = beam.select("id", F.slice("other", 1, count).alias("other"))
-            if settled is not None and _replaced(best, settled) <= STEADY:
-                return beam
-            settled, wide = best, 2 * wide
-            continue
-        steps = fresh.select("id", F.explode("fresh").alias("node")).join(codes, "id").join(table, "node")
-        found = _run(steps.select("id", "code", "scale", "partners"), make, f"id long, {_LISTS}")
-        # Twice the beam is kept, so that a wider one misses nothing seen before.
-        beam = stage(_merged(found.where("size(other) > 0").unionByName(beam), 2 * wide), "search-beams")
-        followed = fresh.select("id", F.concat("followed", "fresh").alias("followed"))
+        partners = batch.column(4).flatten()
+        owner = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(batch.column(4).offsets)))
+        q = _vectors(batch.column(1), batch.column(2))
+        # The component that makes vectors equally long plays no part in a query.
+        q[:, -1] = 0
+        score = np.einsum("ij,ij->i", q[owner], _vectors(partners.field(1), partners.field(2)))
+        good = score > np.asarray(batch.column(3))[owner]
+        first = np.searchsorted(owner[good], np.arange(batch.num_rows + 1))
+        columns = [_array(np.asarray(partners.field(0))[good], first, pa.int64()), _array(score[good], first, pa.float32())]
+        return pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "other", "score"])
+
+    start = graph.join(queries, "id", "left_semi").select("id", "code", "scale", F.array("id").alias("other"))
+    state = start.withColumns({"score": F.array(F.lit(-3.4e38).cast("float")), "fresh": F.array(F.lit(True))})
+    share = 1.0
+    while share > settled:
+        least = F.when(F.size("score") >= beam, F.element_at("score", -1)).otherwise(-3.4e38).cast("float")
+        steps = state.select("id", "code", "scale", least.alias("least"), F.explode(F.arrays_zip("other", "fresh")).alias("p"))
+        steps = steps.where("p.fresh").withColumn("node", F.col("p.other")).join(partners, "node")
+        found = _run(steps.select("id", "code", "scale", "least", "partners"), make, _LISTS, rows=500)
+        state = _merged(state, found.where("size(other) > 0"), beam, "search-beams")
+        share = _fresh_share(state)
+    return state.select("id", "other", "score")
 
 
 def nearest(
@@ -269,16 +253,24 @@ def nearest(
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller id.
     Vectors that are null, zero, or hold null or non-finite components take no part,
-    nor do those of another length than most. Keys must be distinct integers.
+    nor do those of another length than most. A row stored twice counts once.
     """
-    chosen = vectors.where(query).select(F.col(key).cast("long").alias("id")).distinct()
-    nodes, width = _prepared(vectors, key, vector)
-    queries = nodes.join(chosen, "id", "left_semi")
-    beam = _search(queries, neighbour_graph(nodes, width), nodes, width, count)
-    pairs = beam.select("id", F.explode(F.slice("other", 1, 2 * count)).alias("vec_id"))
+    chosen = vectors.where(query).select(F.col(key).cast("long").alias("vec_id")).distinct()
+    nodes, owners = _prepared(vectors, key, vector)
+    chosen = owners.join(chosen, "vec_id", "left_semi").withColumnRenamed("vec_id", "query_id")
+    queries = stage(chosen.select(F.col("node").alias("id")).distinct(), "query-nodes")
+    beam = _search(queries, neighbour_graph(nodes))
+    # The rounded vectors misplace some, so twice as many are scored exactly; a node's equal vectors always count.
+    pairs = beam.select("id", F.explode(F.array_union(F.slice("other", 1, 2 * count), F.array("id"))).alias("node"))
     pairs = pairs.join(nodes.select("id", F.col("vector").alias("q")), "id")
-    pairs = pairs.join(nodes.select(F.col("id").alias("vec_id"), F.col("vector").alias("v")), "vec_id")
+    pairs = pairs.join(nodes.select(F.col("id").alias("node"), F.col("vector").alias("v")), "node")
     product = F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    best = pairs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct((-product).alias("minus"), "vec_id"))).alias("best"))
-    ranked = best.select(F.col("id").alias("query_id"), F.posexplode(F.slice("best", 1, count)).alias("place", "b"))
+    # One more than wanted, since the query's own vector is among them.
+    by_id = Window.partitionBy("node").orderBy("vec_id")
+    members = owners.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= count + 1).drop("n")
+    pairs = pairs.select("id", "node", (-product).alias("minus")).join(members, "node")
+    best = pairs.groupBy("id").agg(F.slice(F.array_sort(F.collect_list(F.struct("minus", "vec_id"))), 1, count + 1).alias("best"))
+    found = chosen.join(best.withColumnRenamed("id", "node"), "node")
+    found = found.withColumn("best", F.expr(f"slice(filter(best, b -> b.vec_id != query_id), 1, {int(count)})"))
+    ranked = found.select("query_id", F.posexplode("best").alias("place", "b"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "b.vec_id", (-F.col("b.minus")).alias("score"))

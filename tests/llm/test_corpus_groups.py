@@ -189,11 +189,21 @@ def test_graph_is_improved_until_it_settles(spark, monkeypatch):
     vectors = np.random.default_rng(5).standard_normal((6000, 64))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
-    nodes, width = neighbours._prepared(df, "vec_id", "embedding")
-    graph = neighbours.neighbour_graph(nodes, width)
-    before = {r.id: set(r.other) for r in graph.collect()}
-    after = {r.id: set(r.other) for r in neighbours._improved(graph, nodes, width, 99).collect()}
-    assert sum(len(after[i] - before[i]) for i in after) <= 0.01 * sum(map(len, after.values()))
+    nodes, _ = neighbours._prepared(df, "vec_id", "embedding")
+    graph = neighbours.neighbour_graph(nodes)
+    after = neighbours._merged(graph, neighbours._introduced(graph, 99), neighbours.NEIGHBOURS, "neighbours")
+    assert neighbours._fresh_share(after) <= neighbours.SETTLED
+
+
+def test_many_equal_vectors_are_all_candidates(spark):
+    rows = [(i, [1.0, 0.0] if i % 3 else [0.5, float(i)]) for i in range(300)]
+    df = spark.createDataFrame([*rows, rows[1]], "vec_id long, embedding array<float>")
+    got = {}
+    for x in neighbours.nearest(df, F.col("vec_id").isin(1, 200, 3), 5).orderBy("query_id", "rank").collect():
+        got.setdefault(x.query_id, []).append((x.vec_id, x.score))
+    longest = [(i, 0.25 + 3.0 * i) for i in range(297, 282, -3)]
+    assert got[3] == longest
+    assert got[1] == [(2, 1.0), (4, 1.0), (5, 1.0), (7, 1.0), (8, 1.0)] and got[200][0] == (1, 1.0)
 
 
 def test_pipeline_drops_copies_from_eighty_percent_on(spark):
