@@ -21,10 +21,9 @@ from pyspark.sql import types as T
 from docketflow.llm.texts import add_columns
 
 UNKNOWN = "und"
-# Documents per language that may enter a dictionary, characters taken from each, and the dictionary's bytes.
+# Documents per language that enter a dictionary, and characters taken from each, at any place in it.
 SAMPLE_DOCUMENTS = 200
-SAMPLE_CHARACTERS = 2000
-DICTIONARY_BYTES = 32_768
+SAMPLE_CHARACTERS = 160
 BLOCK_BYTES = 2048
 # A lead over the second-best language below this share of its size counts as too narrow to accept.
 NARROW = 0.01
@@ -43,21 +42,23 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Sample text of every language in `docs`, the most frequent language first.
 
-    About `per_language` documents of each language are used, chosen by a hash of
-    their key; rows without text or language teach nothing.
+    About `per_language` documents of each language are used, and a passage of each;
+    a hash of the key chooses both. Rows without text or language teach nothing.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     counts = known.groupBy(lang).agg(F.count(F.lit(1)).alias("_documents"))
     totals = {r[0]: r[1] for r in counts.collect()}
+    start = F.pmod(F.xxhash64(F.col(key), F.lit("passage")), F.greatest(F.length(text) - SAMPLE_CHARACTERS, F.lit(1))) + 1
+    passage = F.substring(F.col(text), start.cast("int"), F.lit(SAMPLE_CHARACTERS))
     chosen = (
         known.join(F.broadcast(counts), lang)
         .where(F.pmod(F.xxhash64(F.col(key), F.lit("dictionary")), F.col("_documents")) < per_language)
-        .select(lang, F.col(key).alias("_key"), F.substring(text, 1, SAMPLE_CHARACTERS).alias("_sample"))
+        .select(lang, F.col(key).alias("_key"), passage.alias("_sample"))
     )
     samples: dict[str, list[str]] = {name: [] for name in sorted(totals, key=lambda k: (-totals[k], k))}
     for r in sorted(chosen.collect(), key=lambda r: (str(r[1]), r[2])):
         samples[r[0]].append(r[2])
-    return {name: b"".join(map(normalize, texts))[:DICTIONARY_BYTES] for name, texts in samples.items()}
+    return {name: b"".join(map(normalize, texts)) for name, texts in samples.items()}
 
 
 class Identifier:

@@ -33,6 +33,11 @@ TEMPLATES = {
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.",
         "Licensed under the 3-Clause BSD License.",
     ),
     "CC-BY": (
@@ -51,12 +56,22 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for "
+        "more details.",
         "Released under the GNU GPL v2 or later.",
     ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "Licensed under the MIT License.",
     ),
     "MPL-2.0": (
@@ -154,7 +169,7 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id", paragraphs:
     total = docs.count()
     chosen = docs.where(F.pmod(F.xxhash64(F.col(key), F.lit("licences")), F.lit(max(total, 1))) < paragraphs)
     line = F.expr(f"try_element_at(split(`{text}`, '\\n'), cast(1 + pmod(hash(`{key}`), size(split(`{text}`, '\\n'))) as int))")
-    sample = sorted(r[0][:2000] for r in chosen.select(line).collect() if r[0])
+    sample = sorted(r[0] for r in chosen.select(line).collect() if r[0])
     sample = [s for s in sample if max(template_similarity(s, f) for f in TEMPLATES) < SIMILAR / 2]
     texts, classes = _examples()
     texts = [_plain(t) for t in [*texts, *sample]]
@@ -178,10 +193,14 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id", paragraphs:
 
 
 def scan_texts(texts: list[str | None], model: LicenceModel) -> list[list[dict]]:
-    """The licence statements of each text: line number from 1, family, probability and template similarity."""
+    """The licence statements of each text: line number from 1, family, probability and template similarity.
+
+    Each line is judged by itself, and so is each paragraph of several lines, since
+    licence texts are often wrapped. A line in a paragraph of the same family is not repeated.
+    """
     out: list[list[dict]] = [[] for _ in texts]
-    plain = ["\n".join(_plain(line) for line in t.split("\n")) if t else "" for t in texts]
-    flat = Texts.of(pa.array(plain, pa.string()))
+    parts = [_parts(t) if t else [] for t in texts]
+    flat = Texts.of(pa.array(["\n".join(_plain(part) for part, _, _ in p) for p in parts], pa.string()))
     index, value, first, starts, _ = _features(flat)
     if not len(starts):
         return out
@@ -190,14 +209,25 @@ def scan_texts(texts: list[str | None], model: LicenceModel) -> list[list[dict]]
     for p in np.flatnonzero((best > 0) & (chance.max(axis=1) >= CONFIDENT)):
         owner = int(np.searchsorted(flat.offsets, starts[p], side="right") - 1)
         begin = int(flat.offsets[owner])
-        line = int((flat.data[begin : starts[p]] == 0x0A).sum())
+        part, line, last = parts[owner][int((flat.data[begin : starts[p]] == 0x0A).sum())]
         family = model.families[best[p]]
-        similarity = template_similarity(texts[owner].split("\n")[line], family)
-        if similarity >= SIMILAR:
-            out[owner].append(
-                {"line": line + 1, "licence": family, "probability": float(chance[p].max()), "similarity": similarity}
-            )
-    return out
+        similarity = template_similarity(part, family)
+        if similarity >= SIMILAR and not any(s["licence"] == family and s["line"] <= line <= s["last"] for s in out[owner]):
+            found = {"line": line, "licence": family, "probability": float(chance[p].max()), "similarity": similarity}
+            out[owner].append(found | {"last": last})
+    return [sorted(({k: v for k, v in s.items() if k != "last"} for s in found), key=lambda s: s["line"]) for found in out]
+
+
+def _parts(text: str) -> list[tuple[str, int, int]]:
+    """Paragraphs of several lines, which blank lines part, then all lines: text, first and last line from 1."""
+    lines = text.split("\n")
+    paragraphs, start = [], 0
+    for i in range(len(lines) + 1):
+        if i == len(lines) or not lines[i].strip():
+            if i - start > 1:
+                paragraphs.append((" ".join(lines[start:i]), start + 1, i))
+            start = i + 1
+    return paragraphs + [(line, i, i) for i, line in enumerate(lines, 1)]
 
 
 def scan(df: DataFrame, model: LicenceModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

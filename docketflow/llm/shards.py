@@ -23,6 +23,10 @@ def _prefix(column: str, bits) -> F.Column:
     return F.expr(f"shiftrightunsigned({column}, cast(60 - {bits} as int))")
 
 
+def _hash(key: str, text: str) -> F.Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(key), F.col(text)), 4)
+
+
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes, shard (hash prefix as bits) and shard_bytes.
 
@@ -30,8 +34,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id"
     document that is longer itself (or copies of one key and text, which hash alike).
     Null and empty texts have no bytes. An empty table has no shards.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64(F.col(key), F.col(text)), 4)
-    rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), hashed.alias("hash"))
+    rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), _hash(key, text).alias("hash"))
     rows = stage(rows, "shard-sizes")
     done = None
     for low in range(0, 60, STEP):
@@ -65,5 +68,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id"
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> None:
     """Write the documents below `folder`, one subfolder `shard=<bits>` per shard; the folder must be new."""
     shards = assign_shards(docs, limit, key, text).select(F.col("doc_id").alias("_key"), "shard").distinct()
-    rows = docs.join(shards, docs[key].eqNullSafe(shards["_key"])).drop("_key")
+    # Different texts of one key hash apart and may lie in different shards: a row goes where its own hash leads.
+    bits = F.lpad(F.bin(_hash(key, text)), 60, "0")
+    rows = docs.join(shards, docs[key].eqNullSafe(shards["_key"]) & bits.startswith(shards["shard"])).drop("_key")
     rows.repartition("shard").write.partitionBy("shard").parquet(folder)

@@ -144,6 +144,32 @@ def test_quality_model_keeps_clean_held_out_texts(spark):
     assert [x.base_failed for x in odd] == [n < 20 or 100 * c > 30 * n for n, _, _, _, c in map(plain_statistics, ODD)]
 
 
+# Standard notices in their usual line-wrapped form.
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+}
+
+
+def test_wrapped_licences_are_found_as_paragraphs(spark):
+    r = random.Random(8)
+    texts = [f"{sentence(r, ENGLISH)}\n\n{notice}\n\n{sentence(r, ENGLISH)}" for notice in WRAPPED.values()]
+    docs = documents(spark, [*texts, *(sentence(r, ENGLISH) + "\n" + sentence(r, ENGLISH) for _ in range(40))])
+    found = {x.doc_id: [(s.line, s.licence) for s in x.licences] for x in licences.scan(docs, licences.train(docs)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[(3, family)] for family in WRAPPED]
+    assert not any(found[i] for i in range(len(texts), len(found)))
+
+
 def test_licence_statements_are_found_by_line(spark):
     r = random.Random(6)
     plain = [sentence(r, ENGLISH) for _ in range(60)]
