@@ -33,9 +33,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near copies, the one of least doc_id."""
+    """One document of each class of near copies, the one of least doc_id; a row stored twice stays once."""
     copies = near_copies.near_copies(docs, COPY_PERCENT).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rest = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = rest.join(repeated, "doc_id", "left_semi").select(*docs.columns).distinct()
+    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
