@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docketflow import rules, schemas
 from docketflow.functions.dates import parse_date
+from docketflow.functions.rows import row_hashes
 from docketflow.operators import extract as ex
 from docketflow.operators.positions import number_within
 from docketflow.operators import snapshots as sn
@@ -93,9 +94,8 @@ def snapshot_quality_report(spark: SparkSession, root: str, tables: Sequence[str
 
     Orphans have no overview of the same snapshot. Repeats are rows minus
     distinct rows ignoring `id`. Each table is read once: rows are first
-    reduced to distinct content with a count, and since the case, snapshot and
-    date are part of the content, the orphan and date checks run on the
-    reduced rows.
+    reduced to distinct content with a count, where two hashes stand for the
+    content, and the orphan and date checks run on the reduced rows.
     """
     overview_keys = (
         tb.read_raw(spark, root, "case_overviews").select("snapshot_date", "case_code").distinct().withColumn("_ov", F.lit(1))
@@ -104,12 +104,14 @@ def snapshot_quality_report(spark: SparkSession, root: str, tables: Sequence[str
     for t in tables:
         df = tb.read_raw(spark, root, t)
         content = [c for c in df.columns if c != "id"]
-        distinct = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_c"))
         bad = parse_date("date").isNull() if "date" in content and t != "files" else F.lit(False)
+        hashes = [h.alias(n) for h, n in zip(row_hashes(content), ("_h", "_g"), strict=True)]
+        rows = df.select("snapshot_date", "case_code", bad.alias("_unread"), *hashes)
+        distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
         # One row per case meets the overviews, however many rows the case has.
         cases = distinct.groupBy("snapshot_date", "case_code").agg(
             F.sum("_c").alias("_c"),
-            F.sum(F.when(bad, F.col("_c")).otherwise(0)).alias("_bad"),
+            F.sum(F.when(F.col("_unread"), F.col("_c")).otherwise(0)).alias("_bad"),
             F.count(F.lit(1)).alias("_d"),
         )
         if t == "case_overviews":
