@@ -254,12 +254,14 @@ def compare_sources(
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0, ["total"])
     groups = stage(groups, "sources")
     kept = hashes.groupBy("lang").agg(F.sum(F.size("terms")).alias("kept"))
-    langs = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count(F.lit(1)).alias("sources"))
-    langs = langs.join(kept, "lang").withColumn("width", F.greatest(F.lit(1), F.expr(f"{BLOCK_CELLS} div sources")))
-    blocks = counts.join(langs.select("lang", "width"), "lang").withColumn("block", F.expr("slot div width")).drop("width")
+    langs = groups.groupBy("lang").agg(F.sum("total").alias("lang_total")).join(kept, "lang")
+    # One width for all languages, so that the counts need no join, which would gather each language in one task.
+    most = groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
+    width = max(1, BLOCK_CELLS // most)
+    blocks = counts.withColumn("block", F.expr(f"slot div {width}"))
     # Every block meets all sources of its language, also those that have none of its terms.
     places = hashes.select("lang", "shard", F.size("terms").alias("terms")).join(langs, "lang")
-    places = places.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(terms - 1) div width"))))
+    places = places.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(terms - 1) div {width}"))))
     facing = groups.join(places.select("lang", "shard", "block", "kept", "lang_total"), "lang")
     key = ["lang", "shard", "block"]
     compared = blocks.groupBy(*key).cogroup(facing.groupBy(*key)).applyInPandas(
