@@ -121,8 +121,11 @@ def _kept_terms(docs: DataFrame, least: int) -> DataFrame:
 
 def _perfect_hashes(terms: DataFrame) -> DataFrame:
     """Perfect hashes of each language's terms: lang, shard, the terms in order of their slots, and the stored hash."""
-    shards = terms.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_TERMS).cast("int").alias("shards"))
-    dealt = terms.join(shards, "lang").select("lang", F.pmod(F.xxhash64("term"), "shards").cast("int").alias("shard"), "term")
+    terms = stage(terms, "kept-terms")
+    # As many shards for every language as the largest one needs.
+    most = terms.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
+    shard = F.pmod(F.xxhash64("term"), F.lit(-(-most // SHARD_TERMS))).cast("int")
+    dealt = terms.select("lang", shard.alias("shard"), "term")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         made = PerfectHash(rows["term"].tolist())
