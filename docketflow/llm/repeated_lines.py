@@ -1,11 +1,12 @@
 """Remove runs of lines that an earlier document, or an earlier part of one, already has.
 
 Winnowing over line hashes finds the runs. A window is the shortest run of lines from
-a given line on (or back from it) with at least `min_words` words; the line of least
-hash in a window is its fingerprint. Two equal runs of that many words always share a
-window and so a fingerprint. Only windows whose fingerprint occurs more than once are
-looked at further: around each such line the match is extended in both directions by
-comparing whole windows, and every line that an equal earlier window covers goes.
+a given line on (or back from it) with at least `min_words` words; its line of least
+hash, the first of equal ones, is its fingerprint. Equal windows at two places have
+their fingerprints at two positions, so only lines that are a fingerprint at more than
+one position can belong to a repeated run. Those positions are joined by hash to the
+windows around them, and the match is extended both ways by comparing whole windows:
+every line that an equal earlier window covers goes.
 Everything is a DataFrame expression; one row per line or window, never pairs.
 """
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from docketflow.llm.staging import stage
 
 MIN_WORDS = 50
+# A fingerprint that more than one in this many windows have is a common one; there are fewer of them than this.
+COMMON = 1000
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -38,7 +41,7 @@ def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     parts = []
     for column, frame in (("since", (0, min_words - 1)), ("until", (1 - min_words, 0))):
         window = doc.orderBy(column).rangeBetween(*frame)
-        seen = F.collect_list(F.struct("pos", "h", "words")).over(window)
+        seen = F.collect_list(F.struct("h", "pos", "words")).over(window)
         parts.append(lines.select("doc", "version", seen.alias("w")))
     windows = parts[0].unionByName(parts[1])
     windows = windows.where(F.aggregate("w", F.lit(0), lambda n, x: n + x["words"]) >= min_words)
@@ -48,17 +51,35 @@ def _windows(lines: DataFrame, min_words: int) -> DataFrame:
         "version",
         F.array_min("w.pos").alias("start"),
         F.array_max("w.pos").alias("end"),
-        F.array_min(hashes).alias("fingerprint"),
+        F.array_min("w")["h"].alias("fingerprint"),
+        F.array_min("w")["pos"].alias("at"),
         F.xxhash64(hashes, F.lit(1)).alias("c1"),
         F.xxhash64(F.lit(2), hashes).alias("c2"),
     )
 
 
+def _around_recurring_positions(windows: DataFrame) -> DataFrame:
+    """The windows whose fingerprint is one at more than one position.
+
+    Common fingerprints are few, whatever the number of windows, so they are broadcast;
+    each of the others has a small share of the windows, so none fills a task of the join.
+    """
+    position = F.struct("doc", "version", "at")
+    prints = windows.groupBy("fingerprint").agg(
+        F.count(F.lit(1)).alias("n"), F.min(position).alias("first"), F.max(position).alias("last")
+    )
+    prints = stage(prints.where("first != last").select("fingerprint", "n"), "line-fingerprints")
+    limit = windows.count() / COMMON
+    common = F.broadcast(prints.where(F.col("n") > limit).select("fingerprint"))
+    others = prints.where(F.col("n") <= limit).select("fingerprint")
+    rest = windows.join(common, "fingerprint", "left_anti").join(others, "fingerprint", "left_semi")
+    return windows.join(common, "fingerprint", "left_semi").unionByName(rest)
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to remove: `doc`, `version` (hash of its text) and `removed`, the positions from 0 in the text."""
     windows = stage(_windows(_lines(docs, key, text), min_words), "line-windows")
-    prints = windows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    matched = windows.join(prints, "fingerprint")
+    matched = stage(_around_recurring_positions(windows).drop("fingerprint", "at"), "line-matches")
     place = F.struct("doc", "version", "start")
     first = matched.groupBy("c1", "c2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = first.where("first != last").drop("last")

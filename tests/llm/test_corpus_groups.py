@@ -94,6 +94,17 @@ def test_repeated_lines_equal_a_plain_scan(spark):
     for least in (50, 20):
         got = repeated_lines.remove_repeated_lines(df, least)
         assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == plain_line_dedup(rows, least)
+    assert repeated_lines.remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_only_fingerprints_at_several_positions_are_followed(spark):
+    r = random.Random(9)
+    own = [(i, "\n".join(" ".join(r.choices(WORDS, k=20)) for _ in range(9))) for i in range(20)]
+    shared = "\n".join(" ".join(r.choices(WORDS, k=30)) for _ in range(2))
+    rows = [*own, (50, shared), (51, shared)]
+    windows = repeated_lines._windows(repeated_lines._lines(spark.createDataFrame(rows, DOCS), "doc_id", "text"), 50)
+    around = repeated_lines._around_recurring_positions(windows)
+    assert {x.doc for x in around.collect()} == {50, 51} and windows.count() > 100
 
 
 def test_a_row_stored_twice_counts_as_one_document(spark):
