@@ -45,7 +45,9 @@ EXAMPLES = 4000
 TREES = 8
 DEPTH = 4
 PRECISION = 0.98
-_SPAN = "array<struct<start:int,end:int,match:string,before:string,after:string>>"
+CHUNK = 256
+NEVER = 2**31 - 1
+FOUR_PARTS = r"^[^0-9]*(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:[^0-9]+|$)){4}$"
 
 
 def digits(match: Column) -> Column:
@@ -72,35 +74,50 @@ def _valid(kind: str, match: Column) -> Column:
     return F.when(count.between(13, 19), luhn(digits(match))).otherwise(False)
 
 
-def _located(pieces: Column, found: Column) -> Column:
-    """Code-point positions and surroundings of matches, from the text between them and the matches."""
+def _running(df: DataFrame, name: str, values: Column, combine, start: int) -> DataFrame:
+    """Add `name`: for each number of an array, `combine` over all numbers up to it.
 
-    def add(done: Column, i: Column) -> Column:
-        before, match, after = F.get(pieces, i), F.get(found, i), F.get(pieces, i + 1)
-        start = done["at"] + F.length(before)
-        end = start + F.length(match)
-        span = F.struct(
-            start.alias("start"), end.alias("end"), match.alias("match"),
-            F.right(before, F.lit(CONTEXT)).alias("before"), F.left(after, F.lit(CONTEXT)).alias("after"),
-        )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    none = F.array().cast(_SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(none)
+    Arrays are gone through in pieces of CHUNK, so that time stays in proportion to their length.
+    """
+    append = lambda done, x: F.array_append(done, combine(F.coalesce(F.element_at(done, -1), F.lit(start)), x))
+    scan = lambda piece: F.aggregate(piece, F.array(F.lit(start)), append)
+    df = df.withColumn("_values", values)
+    pieces = F.sequence(F.lit(0), F.floor(F.size("_values") / CHUNK).cast("int"))
+    # Every scan begins with `start`, which the result leaves out.
+    df = df.withColumn("_cut", F.transform(pieces, lambda i: F.slice("_values", i * CHUNK + 1, CHUNK)))
+    df = df.withColumn("_scans", F.transform("_cut", scan))
+    df = df.withColumn("_before", scan(F.transform("_scans", lambda s: F.element_at(s, -1))))
+    joined = F.zip_with(
+        "_scans", F.slice("_before", F.lit(1), F.size("_scans")),
+        lambda s, before: F.transform(F.slice(s, F.lit(2), F.size(s)), lambda x: combine(before, x)),
+    )
+    return df.withColumn(name, F.flatten(joined)).drop("_values", "_cut", "_scans", "_before")
 
 
 def _search(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
-    """Add a column `_<name>` with the located matches of each pattern."""
+    """Add a column `_<name>` with the matches of each pattern, their code-point positions and surroundings."""
     for name, pattern in patterns.items():
         some = F.contains(F.col(text), F.lit("@")) if name == "email" else F.lit(True)
         searched = F.when(some, F.coalesce(F.col(text), F.lit(""))).otherwise("")
-        df = df.withColumn(f"_{name}_found", F.regexp_extract_all(searched, F.lit(pattern), F.lit(0)))
-        between = F.when(F.size(f"_{name}_found") > 0, F.split(text, pattern, -1))
-        df = df.withColumn(f"_{name}_between", between)
-        df = df.withColumn(f"_{name}", _located(F.col(f"_{name}_between"), F.col(f"_{name}_found")))
-        df = df.drop(f"_{name}_found", f"_{name}_between")
+        df = df.withColumn("_found", F.regexp_extract_all(searched, F.lit(pattern), F.lit(0)))
+        between = F.when(F.size("_found") > 0, F.split(text, pattern, -1)).otherwise(F.array().cast("array<string>"))
+        df = df.withColumn("_between", between)
+        count = F.size("_found")
+        before = F.slice("_between", F.lit(1), count)
+        steps = F.zip_with(before, "_found", lambda b, match: F.length(b) + F.length(match))
+        df = _running(df, "_ends", steps, lambda x, y: x + y, 0)
+        parts = F.arrays_zip(
+            F.col("_ends").alias("end"), F.col("_found").alias("match"),
+            before.alias("before"), F.slice("_between", F.lit(2), count).alias("after"),
+        )
+        spans = F.transform(
+            parts,
+            lambda p: F.struct(
+                (p["end"] - F.length(p["match"])).alias("start"), p["end"].alias("end"), p["match"].alias("match"),
+                F.right(p["before"], F.lit(CONTEXT)).alias("before"), F.left(p["after"], F.lit(CONTEXT)).alias("after"),
+            ),
+        )
+        df = df.withColumn(f"_{name}", spans).drop("_found", "_between", "_ends")
     return df
 
 
@@ -109,10 +126,16 @@ def features(kind: Column, span: Column) -> Column:
     match, before, after = span["match"], span["before"], span["after"]
     number = digits(match)
     count = lambda pattern: F.length(match) - F.length(F.regexp_replace(match, pattern, ""))
+    parts = match.rlike(FOUR_PARTS)
+    phone, card, ip, email, _ = (before.rlike(cue) for cue in CUES)
+    by_kind = lambda values: F.coalesce(*(F.when(kind == k, v) for k, v in zip(KINDS, values, strict=True)))
     values = [
         *(kind == k for k in KINDS),
+        # Whether the format, and the words before it, suit the proposed kind.
+        by_kind([F.lit(True), parts, _valid("card", match), F.length(number).between(9, 15)]),
+        by_kind([email, ip, card, phone]),
         F.length(number),
-        F.when(F.length(number).between(13, 19), luhn(number)).otherwise(False),
+        parts,
         match.startswith("+"),
         count(r"\("),
         count(r"\."),
@@ -129,12 +152,38 @@ def features(kind: Column, span: Column) -> Column:
     return F.array(*(v.cast("double") for v in values))
 
 
-def _proposals(df: DataFrame) -> Column:
-    """Every candidate span once for each kind it could be: kind and span."""
-    as_kind = lambda k: lambda s: F.struct(F.lit(k).alias("kind"), s.alias("span"))
-    return F.concat(
-        F.transform("_address", as_kind("email")), *(F.transform("_number", as_kind(k)) for k in ("ip", "card", "phone"))
+def _proposals() -> Column:
+    """Every candidate span with the kinds it could be."""
+    with_kinds = lambda *kinds: lambda s: F.struct(s["start"].alias("start"), F.array(*map(F.lit, kinds)).alias("kinds"), s.alias("span"))
+    return F.concat(F.transform("_address", with_kinds("email")), F.transform("_number", with_kinds("ip", "card", "phone")))
+
+
+def _apart_from_base(df: DataFrame) -> DataFrame:
+    """Add `_free`: the proposals that overlap no base span, by start.
+
+    Both stand in one array by start. A proposal is free when the base spans before it
+    end before it starts, and the next one starts after its end.
+    """
+    nothing = F.lit(None).cast(df.select(F.get(_proposals(), F.lit(0))).schema[0].dataType)
+    entry = lambda x, base, proposal: F.struct(x["start"].alias("start"), base.alias("base_end"), proposal.alias("proposal"))
+    order = lambda x, y: x["start"] - y["start"]
+    both = F.concat(
+        F.transform("base_spans", lambda s: entry(s, s["end"], nothing)),
+        F.transform("_proposals", lambda p: entry(p, F.lit(0), p)),
+    )
+    df = df.withColumn("_proposals", _proposals()).withColumn("_both", F.array_sort(both, order))
+    df = _running(df, "_last_end", F.transform("_both", lambda x: x["base_end"]), F.greatest, 0)
+    starts = F.transform(F.reverse("_both"), lambda x: F.when(x["base_end"] > 0, x["start"]).otherwise(NEVER))
+    df = _running(df, "_next_start", starts, F.least, NEVER)
+    parts = F.arrays_zip(
+        F.col("_both").alias("x"), F.col("_last_end").alias("last_end"), F.reverse("_next_start").alias("next_start")
+    )
+    free = lambda p: (
+        p["x"]["proposal"].isNotNull()
+        & (p["last_end"] <= p["x"]["start"])
+        & (p["next_start"] >= p["x"]["proposal"]["span"]["end"])
     )
+    return df.withColumn("_free", F.transform(F.filter(parts, free), lambda p: p["x"]["proposal"]))
 
 
 def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
@@ -151,6 +200,9 @@ def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     name = choose("name", "jane.doe", "info", "sales", "m_smith", "k.lee42")
     host = choose("host", "example", "mail-server", "shop", "uni")
     email = choose("form", F.concat(name, F.lit(" (at) "), host, F.lit(".com")), F.concat(name, F.lit("[at]"), host, F.lit("[dot]org")))
+    part = lambda salt: pick(salt, 256).cast("string")
+    gap = choose("dots", " . ", ". ", " .", "-")
+    ip = F.concat(F.lit("1"), number("ip", 2), gap, part("ip2"), gap, part("ip3"), gap, number("ip4", 2))
     other = choose(
         "other",
         F.concat_ws("-", F.lit("978"), number("f", 1), number("g", 2), number("h", 6), number("i", 1)),
@@ -159,12 +211,15 @@ def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         number("r", 16), number("s", 10), number("t", 8),
         F.concat_ws(".", number("u", 1), number("v", 1), number("w", 2), number("x", 4), number("y", 1)),
         grouped(number("z", 16), "."),
+        F.concat(number("v1", 1), gap, number("v2", 2), gap, number("v3", 1), gap, number("v4", 4)),
+        F.concat(number("v5", 3), gap, F.lit("3"), number("v6", 2), gap, number("v7", 2), gap, number("v8", 1)),
     )
     plain = choose("lead", "we saw that", "and then", "in the end", "this is")
     lead = lambda *cues: choose("cue", plain, *cues)
-    kind = choose("kind", "email", "card", "phone", "none", "none", "none")
+    kind = choose("kind", "email", "ip", "card", "phone", "none", "none", "none", "none")
     text = (
         F.when(kind == "email", F.concat_ws(" ", lead("write to", "e-mail"), email))
+        .when(kind == "ip", F.concat_ws(" ", choose("cue", "ip", "host", "server", "ip address"), ip))
         .when(kind == "card", F.concat_ws(" ", lead("card", "paid by visa"), choose("gap", grouped(card, "."), grouped(card, "/"), grouped(card, "  "))))
         .when(kind == "phone", F.concat_ws(" ", choose("cue", "call", "tel", "phone", "fax", "mobile"), phone))
         .otherwise(F.concat_ws(" ", choose("cue", plain, "order", "invoice", "isbn", "total", "serial"), other))
@@ -208,10 +263,11 @@ def _read_tree(lines: Iterator[str]):
 def train(spark: SparkSession, rows: int = EXAMPLES) -> SpanModel:
     """Fit the trees on `rows` made-up examples; every fourth one is held out to set the thresholds."""
     found = _search(examples(spark, rows), "text", CANDIDATE_PATTERNS)
-    found = found.select("id", "real", F.explode(_proposals(found)).alias("p"))
+    found = found.select("id", "real", F.explode(_proposals()).alias("p"))
+    found = found.select("id", "real", F.col("p.span").alias("span"), F.explode("p.kinds").alias("kind"))
     found = found.select(
-        "id", F.col("p.kind").alias("kind"), (F.col("p.kind") == F.col("real")).cast("double").alias("label"),
-        features(F.col("p.kind"), F.col("p.span")).alias("values"),
+        "id", "kind", (F.col("kind") == F.col("real")).cast("double").alias("label"),
+        features(F.col("kind"), F.col("span")).alias("values"),
     )
     fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, featuresCol="vector", labelCol="label").fit(
         found.where("id % 4 != 0").select("label", array_to_vector("values").alias("vector"))
@@ -232,35 +288,41 @@ def train(spark: SparkSession, rows: int = EXAMPLES) -> SpanModel:
 def find_personal_data(df: DataFrame, model: SpanModel | None, text: str = "text") -> DataFrame:
     """`df` with `base_spans` and `spans`: arrays of (kind number in KINDS, start, end) in code points, end exclusive.
 
-    `spans` holds the base spans and those the model adds elsewhere; both are sorted.
+    `spans` holds the base spans and those the model adds elsewhere; both are sorted. An
+    added span has one kind: of those that reach their threshold, the one of highest
+    score, and of equal ones the last by name.
     Null and empty texts have none.
     """
     columns = [F.col(f"`{c}`") for c in df.columns if c not in ("base_spans", "spans")]
-    found = _search(df, text, BASE_PATTERNS)
+    # The row travels as one column, so that its columns may have any name.
+    row = df.select(F.struct(*columns).alias("_row"), F.col(text).alias("text"))
+    found = _search(row, "text", BASE_PATTERNS)
     entry = lambda k: lambda s: F.struct(F.lit(k).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     valid = lambda name: lambda s: _valid(name, s["match"])
     base = F.concat(*(F.transform(F.filter(f"_{n}", valid(n)), entry(k)) for k, n in enumerate(KINDS)))
-    found = found.select(*columns, base.alias("base_spans"))
+    found = found.select("_row", "text", base.alias("base_spans"))
     if model is None or not model.thresholds:
-        return found.withColumn("spans", F.col("base_spans"))
-    found = _search(found, text, CANDIDATE_PATTERNS)
-    free = lambda p: ~F.exists("base_spans", lambda b: (b["start"] < p["span"]["end"]) & (p["span"]["start"] < b["end"]))
-    rated = F.transform(
-        F.filter(_proposals(found), free),
+        return found.select("_row.*", "base_spans", F.col("base_spans").alias("spans"))
+    found = _search(found, "text", CANDIDATE_PATTERNS)
+    found = _apart_from_base(found)
+    thresholds = F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
+    number = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int") - 1
+    # Features are computed once for each proposal and kind, then read by all trees.
+    described = lambda p: F.transform(p["kinds"], lambda kind: F.struct(kind.alias("kind"), features(kind, p["span"]).alias("values")))
+    rated = lambda p: F.transform(described(p), lambda d: F.struct(model.score(d["values"]).alias("score"), d["kind"].alias("kind")))
+    enough = lambda r: F.coalesce(r["score"] >= F.element_at(thresholds, r["kind"]), F.lit(False))
+    best = F.transform(
+        "_free",
         lambda p: F.struct(
-            p["kind"].alias("kind"), p["span"]["start"].alias("start"), p["span"]["end"].alias("end"),
-            model.score(features(p["kind"], p["span"])).alias("score"),
+            F.array_max(F.filter(rated(p), enough))["kind"].alias("kind"),
+            p["span"]["start"].alias("start"), p["span"]["end"].alias("end"),
         ),
     )
-    found = found.withColumn("_rated", rated)
-    enough = lambda p: F.coalesce(p["score"] >= F.element_at(F.create_map(*(F.lit(x) for kv in model.thresholds.items() for x in kv)), p["kind"]), F.lit(False))
-    best = lambda p: ~F.exists("_rated", lambda q: (q["start"] == p["start"]) & (q["score"] > p["score"]))
-    number = lambda p: F.array_position(F.array(*map(F.lit, KINDS)), p["kind"]).cast("int") - 1
     added = F.transform(
-        F.filter("_rated", lambda p: enough(p) & best(p)),
-        lambda p: F.struct(number(p).alias("kind"), p["start"].alias("start"), p["end"].alias("end")),
+        F.filter(best, lambda p: p["kind"].isNotNull()),
+        lambda p: F.struct(number(p["kind"]).alias("kind"), p["start"].alias("start"), p["end"].alias("end")),
     )
-    return found.select(*columns, "base_spans", F.array_sort(F.concat("base_spans", added)).alias("spans"))
+    return found.select("_row.*", "base_spans", F.array_sort(F.concat("base_spans", added)).alias("spans"))
 
 
 def written(spans: str) -> Column:

@@ -94,15 +94,24 @@ def test_base_spans_equal_the_plain_patterns_and_the_model_adds_others(spark):
     # Made-up addresses and numbers.
     texts = [None, "", "a@b.cc_d@e.ff", "é🙂 1.2.3.4 999.1.2.3.4", "+49 (30) 1234-567", "4111 1111 1111 1111", "9" * 20_000]
     texts += ["".join(r.choices("0123456789123.@+- ()ab_é", k=60)) for _ in range(500)]
-    texts += ["please call 503-555-0123 now", "order 12 of 3 parts on page 1234567"]
+    texts += ["a@b.cc, +49 30 1234567 " * 700, "+1 " + "503-555-0123, x@y.zz " * 300]
+    texts += ["host 192 . 168 . 20 . 11 is down", "please call 503-555-0123 now", "order 12 of 3 parts on page 1234567"]
     model = personal_data.train(spark)
-    rows = personal_data.find_personal_data(documents(spark, texts, "1 AS spans"), model)
+    assert sorted(model.thresholds) == sorted(personal_data.KINDS)
+    docs = documents(spark, texts, "1 AS spans").withColumn("_found", F.lit("clash")).withColumn("_email", F.lit("clash"))
+    rows = personal_data.find_personal_data(docs, model)
+    assert rows.columns == ["doc_id", "text", "_found", "_email", "base_spans", "spans"]
+    assert personal_data.find_personal_data(docs.limit(0), model).count() == 0
     rows = rows.select("doc_id", personal_data.written("base_spans").alias("base"), personal_data.written("spans").alias("spans"))
     got = {x.doc_id: x for x in rows.collect()}
     for i, t in enumerate(texts):
         want = [f"{k}:{m.start()}:{m.end()}" for k, p in PATTERNS.items() for m in re.finditer(p, t or "") if passes(k, m[0])]
         assert got[i].base == ",".join(want)
+        spans = sorted(tuple(map(int, x.split(":")[1:])) for x in filter(None, got[i].spans.split(",")) if x not in want)
         assert set(want) <= set(filter(None, got[i].spans.split(",")))
+        taken = [tuple(map(int, x.split(":")[1:])) for x in want]
+        assert not any(a < d and c < b for a, b in spans for c, d in taken)
+    assert got[len(texts) - 3].spans == "ip:5:24"
     assert got[len(texts) - 2].spans == "phone:12:24"
     assert got[len(texts) - 1].spans == ""
 
