@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.llm.staging import stage
+
 KINDS = ("email", "ip", "card", "phone")
 # Possessive repeats and look-behinds keep the search linear on long runs of characters.
 BASE_PATTERNS = {
@@ -269,6 +271,7 @@ def train(spark: SparkSession, rows: int = EXAMPLES) -> SpanModel:
         "id", "kind", (F.col("kind") == F.col("real")).cast("double").alias("label"),
         features(F.col("kind"), F.col("span")).alias("values"),
     )
+    found = stage(found, "span-examples")  # read again for every tree
     fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, featuresCol="vector", labelCol="label").fit(
         found.where("id % 4 != 0").select("label", array_to_vector("values").alias("vector"))
     )
