@@ -33,19 +33,22 @@ from docketflow.sources import pages as pg
 
 # Pages of the crawl arrive up to three hours late; redeliveries are remembered for longer.
 LATENESS = "6 hours"
+# Bytes of new files that a batch takes. Every batch has a fixed cost (its jobs, and a task for each part of
+# the state), so a crawl of many files is read in few large batches.
+BATCH_BYTES = 1 << 30
 # The overview table is stored whole again after so many batches.
 FOLD_EVERY = 20
 
 
 def page_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int = 1, lateness: str = LATENESS, dedupe: bool = True
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, lateness: str = LATENESS, dedupe: bool = True
 ) -> DataFrame:
-    """Pages of a folder as a stream, redeliveries dropped within the allowed lateness."""
-    stream = (
-        spark.readStream.schema(schemas.table_schema("court_pages"))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    """Pages of a folder as a stream, redeliveries dropped within the allowed lateness.
+
+    A batch takes `BATCH_BYTES` of new files, or `files_per_trigger` files if given.
+    """
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(schemas.table_schema("court_pages")).option(*size).parquet(folder)
     return without_redeliveries(stream, lateness) if dedupe else stream
 
 
@@ -85,7 +88,7 @@ def start_overview_ingest(
     source: str,
     target: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     once: bool = True,
     fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
@@ -136,7 +139,7 @@ def compact_overviews(spark: SparkSession, target: str, snapshot_table: str) ->
 
 
 def start_case_alerts(
-    spark: SparkSession, stored: DataFrame, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, once: bool = True
+    spark: SparkSession, stored: DataFrame, source: str, target: str, checkpoint: str, files_per_trigger: int | None = None, once: bool = True
 ) -> StreamingQuery:
     """Compare each batch's listed cases with the stored overviews: `change` is new, status, or NULL if none.
 
@@ -191,7 +194,7 @@ def _window_counts(batch: DataFrame) -> DataFrame:
 
 
 def start_filings_by_window(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, once: bool = True
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int | None = None, once: bool = True
 ) -> StreamingQuery:
     """Distinct listed cases per court and window, counted as pages arrive.
 
@@ -218,7 +221,7 @@ def _hourly(batch: DataFrame) -> DataFrame:
 
 
 def start_crawl_progress(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, once: bool = True
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int | None = None, once: bool = True
 ) -> StreamingQuery:
     """Pages and bytes per kind and fetch hour (UTC), redeliveries counted once."""
     stream = page_stream(spark, source, files_per_trigger, dedupe=False)
