@@ -59,7 +59,7 @@ def _overdue(state: DataFrame, limit: str) -> DataFrame:
 
 def start_overdue_pages(
     spark: SparkSession, source: str, target: str, checkpoint: str, limit: str = LIMIT,
-    files_per_trigger: int = 1, once: bool = True, fold_every: int = crawl.FOLD_EVERY,
+    files_per_trigger: int | None = None, once: bool = True, fold_every: int = crawl.FOLD_EVERY,
 ) -> StreamingQuery:
     """Report cases that become overdue, each once, under `<target>/reports`.
 

@@ -44,3 +44,13 @@ def test_reports_do_not_depend_on_order_or_restarts(spark, scratch):
         assert got == {c: START for c in "BCE"}
         reports = [r.case_code for r in overdue.read_reports(spark, target).collect()]
         assert len(reports) == len(set(reports)) and {"B", "C", "E"} <= set(reports)
+
+
+def test_many_files_are_reported_in_one_batch(spark, scratch):
+    source, target, checkpoint = (f"{scratch}/{x}" for x in ("source", "target", "checkpoint"))
+    for p in PAGES:
+        spark.createDataFrame([p], schemas.table_schema("court_pages")).coalesce(1).write.mode("append").parquet(source)
+    overdue.start_overdue_pages(spark, source, target, checkpoint).awaitTermination()
+    reports = overdue.read_reports(spark, target).collect()
+    assert sorted((r.batch_id, r.case_code) for r in reports) == [(0, "B"), (0, "C"), (0, "E")]
+    assert spark.read.parquet(f"{target}/state").select("batch_id").distinct().count() == 1
